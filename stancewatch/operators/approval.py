@@ -1,6 +1,6 @@
 """Vote-weighted approval per candidate by day, week and month.
 
-The chain mirrors how the published table is defined:
+The published figures are defined as a chain:
 
     posts -> daily_stance -> daily_shares -> daily_approval
           -> collapse_days -> weekly_approval / monthly_approval
@@ -10,21 +10,25 @@ Only objective, non-neutral posts count (polarity != 0, subjectivity < 0.5).
 Approval weighs posts by their votes, and weekly and monthly figures are
 ratios of sums over the surviving days, never means of daily ratios.
 
-Scale: the only pass over post rows is the first aggregation, which Spark
-splits into a map-side partial sum and a final sum, so a hot candidate costs
-no more than its share of the scan.  Everything after it works on at most two
-rows per candidate and day, so the windows below are cheap at any input size.
-Weighted votes are summed as exact decimals and every share is rounded from
-exact integers (see :mod:`stancewatch.functions.numeric`).
+Plan shape.  The only pass over post rows is one aggregation per candidate
+and day that carries both stance groups side by side (conditional sums, so
+Spark runs the partial sums map-side and a hot candidate costs no more than
+its share of the scan).  Totals, shares and the day's approval are then
+columns of that row, so no window or join back is needed, and the three
+grains of the summary come out of a single explode-and-group over the
+per-day table: one scan of the posts and two exchanges in all, the second
+over at most four rows per candidate and day.  Weighted votes are summed as
+exact decimals and every share is rounded from exact integers (see
+:mod:`stancewatch.functions.numeric`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancewatch.functions.keys import summary_key
-from stancewatch.functions.labels import APPROVES, is_counted, stance, stance_sign
+from stancewatch.functions.labels import APPROVES, DISAPPROVES, is_counted, stance, stance_sign
 from stancewatch.functions.numeric import (
     exact_polarity,
     round_half_up,
@@ -47,6 +51,7 @@ DAILY_COLUMNS = [
     "votes_opinion_pct",
     "weighted_votes_opinion_pct",
 ]
+FRAME_COLUMNS = DAILY_COLUMNS + ["time_frame"]
 
 
 def objective_posts(posts: DataFrame, below: float = 0.5) -> DataFrame:
@@ -55,9 +60,10 @@ def objective_posts(posts: DataFrame, below: float = 0.5) -> DataFrame:
     return posts.where(is_counted(F.col("polarity"), F.col("subjectivity"), below))
 
 
-def _stance_groups(posts: DataFrame) -> DataFrame:
-    """Daily stance groups with the weighted sum kept as an exact decimal
-    (``weight``)."""
+def daily_stance(posts: DataFrame) -> DataFrame:
+    """Votes, signed votes and polarity-weighted votes per candidate, day and
+    stance.  Candidate text is kept exactly; a null candidate or day is its
+    own group.  Null votes add nothing; negative votes count as they are."""
     rows = objective_posts(posts).select(
         "candidate",
         utc_date(F.col("timestamp")).alias("date"),
@@ -69,63 +75,113 @@ def _stance_groups(posts: DataFrame) -> DataFrame:
     return rows.groupBy("candidate", "date", "opinion").agg(
         F.sum("votes").alias("votes"),
         F.sum("votes_opinion").alias("votes_opinion"),
-        F.sum("weight").alias("weight"),
+        F.sum("weight").cast("double").alias("weighted_votes_opinion"),
     )
 
 
-def daily_stance(posts: DataFrame) -> DataFrame:
-    """Votes, signed votes and polarity-weighted votes per candidate, day and
-    stance.  Candidate text is kept exactly; a null candidate is its own group."""
-    return _stance_groups(posts).select(
-        "candidate",
-        "date",
-        "opinion",
-        "votes",
-        "votes_opinion",
-        F.col("weight").cast("double").alias("weighted_votes_opinion"),
+def _null_aware_sum(x: Column, y: Column) -> Column:
+    # SUM over the day's two stance groups: nulls are skipped, all-null is null.
+    return F.when(x.isNull() & y.isNull(), F.lit(None)).otherwise(
+        F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))
     )
 
 
-def _keyed_groups(posts: DataFrame) -> DataFrame:
-    # The published chain joins on candidate and date, which drops null keys.
-    return _stance_groups(posts).where(F.col("candidate").isNotNull() & F.col("date").isNotNull())
+def _clamp(c: Column) -> Column:
+    # Negative shares count as 0 and a null stays null; greatest(x, 0) would
+    # turn a null into 0.
+    return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
-def daily_totals(posts: DataFrame) -> DataFrame:
-    """Total votes and total absolute weight (absolute per stance group, not
-    per post) per candidate and day."""
-    return (
-        _keyed_groups(posts)
-        .groupBy("candidate", "date")
-        .agg(
-            F.sum("votes").alias("total_votes"),
-            F.sum(F.abs("weight")).cast("double").alias("total_weighted_votes"),
+def day_table(posts: DataFrame) -> DataFrame:
+    """One row per candidate and day holding both stance groups side by side.
+
+    Columns per side (``a`` approving, ``d`` disapproving): ``_n`` rows,
+    ``_votes``, exact ``_weight``, signed shares ``_vpct`` / ``_wpct`` (null
+    when the group is absent) and ``_kept`` (the group's votes are above 0).
+    Day columns: ``total_votes``, ``total_weight`` (sum of the groups'
+    absolute weights), the day's approval ``day_vpct`` / ``day_wpct`` (largest
+    clamped share, nulls skipped) and ``approve_votes`` (votes of the kept
+    approving group, else 0).  Rows with a null candidate or day are dropped,
+    as the published chain joins on both.
+    """
+    rows = objective_posts(posts).select(
+        "candidate",
+        utc_date(F.col("timestamp")).alias("date"),
+        (F.col("polarity") > 0).alias("approving"),
+        "votes",
+        (F.col("votes") * exact_polarity(F.col("polarity"))).alias("weight"),
+    )
+    rows = rows.where(F.col("candidate").isNotNull() & F.col("date").isNotNull())
+    a, d = F.col("approving"), ~F.col("approving")
+    day = rows.groupBy("candidate", "date").agg(
+        F.count(F.when(a, F.lit(1))).alias("a_n"),
+        F.sum(F.when(a, F.col("votes"))).alias("a_votes"),
+        F.sum(F.when(a, F.col("weight"))).alias("a_weight"),
+        F.count(F.when(d, F.lit(1))).alias("d_n"),
+        F.sum(F.when(d, F.col("votes"))).alias("d_votes"),
+        F.sum(F.when(d, F.col("weight"))).alias("d_weight"),
+    )
+    day = day.withColumn("total_votes", _null_aware_sum(F.col("a_votes"), F.col("d_votes"))).withColumn(
+        "total_weight", _null_aware_sum(F.abs("a_weight"), F.abs("d_weight"))
+    )
+    total_w = weight_as_integer(F.col("total_weight"))
+    for side, sign in (("a", 1), ("d", -1)):
+        exists = F.col(f"{side}_n") > 0
+        day = (
+            day.withColumn(
+                f"{side}_vpct",
+                F.when(exists, rounded_ratio(F.col(f"{side}_votes") * F.lit(sign), F.col("total_votes"), 3)),
+            )
+            .withColumn(
+                f"{side}_wpct",
+                F.when(exists, rounded_ratio(weight_as_integer(F.col(f"{side}_weight")), total_w, 3)),
+            )
+            .withColumn(f"{side}_kept", exists & F.coalesce(F.col(f"{side}_votes") > 0, F.lit(False)))
         )
+    # ``greatest`` skips nulls, so an all-null day stays null.
+    return (
+        day.withColumn("day_vpct", F.greatest(_clamp(F.col("a_vpct")), _clamp(F.col("d_vpct"))))
+        .withColumn("day_wpct", F.greatest(_clamp(F.col("a_wpct")), _clamp(F.col("d_wpct"))))
+        .withColumn("approve_votes", F.when(F.col("a_kept"), F.col("a_votes")).otherwise(F.lit(0).cast("long")))
     )
 
 
-def _shares_exact(posts: DataFrame) -> DataFrame:
-    """Stance groups with the day's totals attached through a window over the
-    (tiny) grouped table; equivalent to joining back the daily totals."""
-    day = Window.partitionBy("candidate", "date")
-    g = _keyed_groups(posts)
-    g = g.withColumn("total_votes", F.sum("votes").over(day)).withColumn(
-        "total_weight", F.sum(F.abs("weight")).over(day)
-    )
-    return g.select(
-        "candidate",
-        "date",
-        "opinion",
-        "votes",
-        "votes_opinion",
-        round_half_up(F.col("weight"), 2).alias("weighted_votes_opinion"),
-        "total_votes",
+def _stance_row(side: str, opinion: str, sign: int, frame: bool) -> Column:
+    """One stance group of a day-table row, shaped as an output row."""
+    fields = []
+    if frame:
+        fields += [F.lit(DAILY).alias("time_frame")]
+    fields += [
+        F.col("date").alias("date"),
+        F.lit(opinion).alias("opinion"),
+        (F.col(f"{side}_n") > 0).alias("exists"),
+        F.col(f"{side}_kept").alias("kept"),
+        F.col(f"{side}_votes").alias("votes"),
+        (F.col(f"{side}_votes") * F.lit(sign)).alias("votes_opinion"),
+        round_half_up(F.col(f"{side}_weight"), 2).alias("weighted_votes_opinion"),
+        F.col("total_votes").alias("total_votes"),
         round_half_up(F.col("total_weight"), 2).alias("total_weighted_votes"),
-        rounded_ratio(F.col("votes_opinion"), F.col("total_votes"), 3).alias("votes_opinion_pct"),
-        # The weighted share divides the unrounded sums.
-        rounded_ratio(weight_as_integer(F.col("weight")), weight_as_integer(F.col("total_weight")), 3).alias(
-            "weighted_votes_opinion_pct"
-        ),
+        F.col(f"{side}_vpct").alias("share_vpct"),
+        F.col(f"{side}_wpct").alias("share_wpct"),
+        F.col("day_vpct").alias("votes_opinion_pct"),
+        F.col("day_wpct").alias("weighted_votes_opinion_pct"),
+        F.lit(None).cast("long").alias("approve_votes"),
+    ]
+    return F.struct(*fields)
+
+
+def _stance_rows(day: DataFrame) -> DataFrame:
+    return day.select(
+        "candidate",
+        F.inline(F.array(_stance_row("a", APPROVES, 1, False), _stance_row("d", DISAPPROVES, -1, False))),
+    )
+
+
+def daily_totals(posts: DataFrame) -> DataFrame:
+    """Total votes and total absolute weight (absolute per stance group, not
+    per post, unrounded) per candidate and day."""
+    return day_table(posts).select(
+        "candidate", "date", "total_votes", F.col("total_weight").cast("double").alias("total_weighted_votes")
     )
 
 
@@ -133,46 +189,35 @@ def daily_shares(posts: DataFrame) -> DataFrame:
     """Each stance group's signed share of the day's votes and of its absolute
     weighted votes, to 3 places; weights shown to 2 places.  A zero divisor
     gives null, and negative votes can push a share past 1 or below -1."""
-    return _shares_exact(posts)
-
-
-def _clamped_max(col: str, over: Window) -> F.Column:
-    # Negative shares count as 0; nulls are ignored and an all-null day stays
-    # null (greatest(x, 0) would turn a null into 0).
-    return F.max(F.when(F.col(col) < 0, F.lit(0.0)).otherwise(F.col(col))).over(over)
+    return (
+        _stance_rows(day_table(posts))
+        .where("exists")
+        .select(
+            *DAILY_COLUMNS[:8],
+            F.col("share_vpct").alias("votes_opinion_pct"),
+            F.col("share_wpct").alias("weighted_votes_opinion_pct"),
+        )
+    )
 
 
 def daily_approval(posts: DataFrame) -> DataFrame:
     """The day's approval carried on both stance rows, keeping only groups
     whose summed votes are above zero.  Dropped groups still count in the
     day's totals because the filter runs after the shares."""
-    day = Window.partitionBy("candidate", "date")
-    shares = daily_shares(posts)
-    return (
-        shares.withColumn("votes_opinion_pct", _clamped_max("votes_opinion_pct", day))
-        .withColumn("weighted_votes_opinion_pct", _clamped_max("weighted_votes_opinion_pct", day))
-        .where(F.col("votes") > 0)
-        .select(*DAILY_COLUMNS)
-    )
+    return _stance_rows(day_table(posts)).where("kept").select(*DAILY_COLUMNS)
 
 
-def collapse_days_from(approval: DataFrame) -> DataFrame:
-    return approval.groupBy("candidate", "date").agg(
-        F.coalesce(
-            F.max(F.when(F.col("opinion") == F.lit(APPROVES), F.col("votes"))), F.lit(0).cast("long")
-        ).alias("approve_votes"),
-        # Identical on both rows of a day: counted once.
-        F.max("total_votes").alias("total_votes"),
-    )
+def collapse_days_from(day: DataFrame) -> DataFrame:
+    return day.where(F.col("a_kept") | F.col("d_kept")).select("candidate", "date", "approve_votes", "total_votes")
 
 
 def collapse_days(posts: DataFrame) -> DataFrame:
     """One row per candidate and surviving day: approving votes (0 if the
     day has no approving row left) and the day's total, counted once."""
-    return collapse_days_from(daily_approval(posts))
+    return collapse_days_from(day_table(posts))
 
 
-def _rollup(days: DataFrame, bucket: F.Column, name: str) -> DataFrame:
+def _rollup(days: DataFrame, bucket: Column, name: str) -> DataFrame:
     return (
         days.groupBy("candidate", bucket.alias(name))
         .agg(F.sum("approve_votes").alias("approve_votes"), F.sum("total_votes").alias("total_votes"))
@@ -185,54 +230,79 @@ def _rollup(days: DataFrame, bucket: F.Column, name: str) -> DataFrame:
     )
 
 
-def weekly_approval_from(days: DataFrame) -> DataFrame:
-    return _rollup(days, week_start(F.col("date")), "start_of_week")
-
-
-def monthly_approval_from(days: DataFrame) -> DataFrame:
-    return _rollup(days, month_start(F.col("date")), "month_year")
-
-
 def weekly_approval(posts: DataFrame) -> DataFrame:
-    """Approving votes over total votes per Sunday-started week; a week may
-    span two months."""
-    return weekly_approval_from(collapse_days(posts))
+    """Approving votes over total votes per Sunday-started week, as a ratio
+    of sums over the surviving days; a week may span two months."""
+    return _rollup(collapse_days(posts), week_start(F.col("date")), "start_of_week")
 
 
 def monthly_approval(posts: DataFrame) -> DataFrame:
     """Approving votes over total votes per calendar month, built from days."""
-    return monthly_approval_from(collapse_days(posts))
+    return _rollup(collapse_days(posts), month_start(F.col("date")), "month_year")
 
 
-def _period_rows(periods: DataFrame, date_col: str, frame: str) -> DataFrame:
+def all_time_frames(posts: DataFrame) -> DataFrame:
+    """Daily, weekly and monthly approval stacked and tagged by time frame;
+    columns a grain lacks are null, and in period rows ``votes`` holds the
+    period's total.
+
+    Built as one pipeline over the per-day table: every day emits its kept
+    stance rows plus one contribution to its week and one to its month, and a
+    single grouping finishes the periods.  Stacking three separate branches
+    would scan the posts once per branch, because each branch prunes other
+    columns and the scans stop being shared.
+    """
+    day = day_table(posts)
+    survives = F.col("a_kept") | F.col("d_kept")
     null_long = F.lit(None).cast("long")
     null_double = F.lit(None).cast("double")
-    return periods.select(
-        "candidate",
-        F.col(date_col).alias("date"),
-        F.lit(None).cast("string").alias("opinion"),
-        # In the period rows ``votes`` carries the period's total.
-        F.col("total_votes").alias("votes"),
-        null_long.alias("votes_opinion"),
-        null_double.alias("weighted_votes_opinion"),
-        null_long.alias("total_votes"),
-        null_double.alias("total_weighted_votes"),
-        "votes_opinion_pct",
-        null_double.alias("weighted_votes_opinion_pct"),
-        F.lit(frame).alias("time_frame"),
-    )
 
+    def period(frame: str, start: Column) -> Column:
+        return F.struct(
+            F.lit(frame).alias("time_frame"),
+            start.alias("date"),
+            F.lit(None).cast("string").alias("opinion"),
+            F.lit(True).alias("exists"),
+            survives.alias("kept"),
+            F.col("total_votes").alias("votes"),
+            null_long.alias("votes_opinion"),
+            null_double.alias("weighted_votes_opinion"),
+            null_long.alias("total_votes"),
+            null_double.alias("total_weighted_votes"),
+            null_double.alias("share_vpct"),
+            null_double.alias("share_wpct"),
+            null_double.alias("votes_opinion_pct"),
+            null_double.alias("weighted_votes_opinion_pct"),
+            F.col("approve_votes").alias("approve_votes"),
+        )
 
-def all_time_frames(posts: DataFrame) -> DataFrame:
-    """Daily, weekly and monthly approval stacked and tagged by time frame;
-    columns a grain lacks are null."""
-    daily = daily_approval(posts)
-    days = collapse_days_from(daily)
-    return (
-        daily.withColumn("time_frame", F.lit(DAILY))
-        .unionByName(_period_rows(weekly_approval_from(days), "start_of_week", WEEKLY))
-        .unionByName(_period_rows(monthly_approval_from(days), "month_year", MONTHLY))
+    pieces = day.select(
+        "candidate",
+        F.inline(
+            F.array(
+                _stance_row("a", APPROVES, 1, True),
+                _stance_row("d", DISAPPROVES, -1, True),
+                period(WEEKLY, week_start(F.col("date"))),
+                period(MONTHLY, month_start(F.col("date"))),
+            )
+        ),
+    ).where("kept")
+    # Daily keys are unique, so a daily group holds one row and max() returns
+    # it unchanged; period groups sum their days.
+    grouped = pieces.groupBy("time_frame", "candidate", "date", "opinion").agg(
+        F.sum("votes").alias("votes"),
+        F.max("votes_opinion").alias("votes_opinion"),
+        F.max("weighted_votes_opinion").alias("weighted_votes_opinion"),
+        F.max("total_votes").alias("total_votes"),
+        F.max("total_weighted_votes").alias("total_weighted_votes"),
+        F.max("votes_opinion_pct").alias("daily_pct"),
+        F.max("weighted_votes_opinion_pct").alias("weighted_votes_opinion_pct"),
+        F.sum("approve_votes").alias("approve_votes"),
     )
+    pct = F.when(F.col("time_frame") == DAILY, F.col("daily_pct")).otherwise(
+        rounded_ratio(F.col("approve_votes"), F.col("votes"), 3)
+    )
+    return grouped.withColumn("votes_opinion_pct", pct).select(*FRAME_COLUMNS)
 
 
 def fill_summary_nulls(frames: DataFrame) -> DataFrame:
@@ -240,15 +310,18 @@ def fill_summary_nulls(frames: DataFrame) -> DataFrame:
     return frames.fillna({"opinion": "None"}).fillna(0)
 
 
+def summary_from_frames(frames: DataFrame) -> DataFrame:
+    filled = fill_summary_nulls(frames)
+    return filled.select(
+        summary_key(F.col("candidate"), F.col("date"), F.col("opinion"), F.col("time_frame")).alias("pk"),
+        *FRAME_COLUMNS,
+    )
+
+
 def build_summary(posts: DataFrame) -> DataFrame:
     """The published approval table: all three grains, keyed
     ``candidate_date_opinion_timeframe``, with nulls filled."""
-    frames = fill_summary_nulls(all_time_frames(posts))
-    return frames.select(
-        summary_key(F.col("candidate"), F.col("date"), F.col("opinion"), F.col("time_frame")).alias("pk"),
-        *DAILY_COLUMNS,
-        "time_frame",
-    )
+    return summary_from_frames(all_time_frames(posts))
 
 
 def check_summary_keys(summary: DataFrame) -> DataFrame:
@@ -259,13 +332,12 @@ def check_summary_keys(summary: DataFrame) -> DataFrame:
 def summary_consistency_check(summary: DataFrame) -> DataFrame:
     """Per candidate: the daily totals (each day once), the weekly and the
     monthly sums of votes, and whether all three agree."""
-    daily = (
+    per_day = (
         summary.where(F.col("time_frame") == DAILY)
         .groupBy("candidate", "date")
         .agg(F.max("total_votes").alias("day_total"))
-        .groupBy("candidate")
-        .agg(F.sum("day_total").alias("daily_total"))
     )
+    daily = per_day.groupBy("candidate").agg(F.sum("day_total").alias("daily_total"))
     periods = (
         summary.where(F.col("time_frame").isin(WEEKLY, MONTHLY))
         .groupBy("candidate")
@@ -283,7 +355,9 @@ def summary_consistency_check(summary: DataFrame) -> DataFrame:
 
 
 def approval_trend_7day(posts: DataFrame) -> DataFrame:
-    """Trailing seven-day approval per candidate and surviving day."""
+    """Trailing seven-day approval per candidate and surviving day; absent
+    days add nothing.  The window runs over the per-day table (one row per
+    candidate and day), never over post rows."""
     days = collapse_days(posts).withColumn("day_no", F.unix_date("date"))
     trailing = Window.partitionBy("candidate").orderBy("day_no").rangeBetween(-6, 0)
     return days.select(
@@ -296,16 +370,13 @@ def approval_trend_7day(posts: DataFrame) -> DataFrame:
 
 def weekly_approval_change(posts: DataFrame) -> DataFrame:
     """Week-over-week change of approval against the candidate's latest
-    earlier week present."""
+    earlier week present (not necessarily seven days before)."""
     weeks = weekly_approval(posts)
     order = Window.partitionBy("candidate").orderBy("start_of_week")
-    return (
-        weeks.select(
-            "candidate",
-            "start_of_week",
-            "votes_opinion_pct",
-            F.lag("start_of_week").over(order).alias("prev_week"),
-            F.lag("votes_opinion_pct").over(order).alias("prev_pct"),
-        )
-        .withColumn("change", F.col("votes_opinion_pct") - F.col("prev_pct"))
-    )
+    return weeks.select(
+        "candidate",
+        "start_of_week",
+        "votes_opinion_pct",
+        F.lag("start_of_week").over(order).alias("prev_week"),
+        F.lag("votes_opinion_pct").over(order).alias("prev_pct"),
+    ).withColumn("change", F.col("votes_opinion_pct") - F.col("prev_pct"))
