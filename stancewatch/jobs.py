@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancewatch import schemas
 from stancewatch.operators import approval, classifier, evaluation, monitoring, scoring, search
 from stancewatch.operators import posts as posts_ops
 from stancewatch.plans import ingest, refresh
@@ -20,6 +21,7 @@ from stancewatch.sources import tables as src
 from stancewatch.sources import views
 from stancewatch.sources.serving import ServingTable
 from stancewatch.sources.store import PostStore
+from stancewatch.streaming import feeds
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,3 +375,95 @@ def recurring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.recurring_refresh(
         _raw(spark, tables_dir), _watchlist(spark, tables_dir), _lexicons(spark, tables_dir), store, serving
     )
+
+
+# --- streams ---------------------------------------------------------------
+# Each job reads its landed table as a file stream, runs every available
+# micro-batch to completion (a scheduler would start the same query with a
+# processing-time trigger instead) and returns the table the stream wrote.
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return feeds.read_landed_posts(spark, _table(tables_dir, "raw_posts"))
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir)
+    _await(
+        feeds.stream_ingest(
+            _landed(spark, tables_dir),
+            _watchlist(spark, tables_dir),
+            _lexicons(spark, tables_dir),
+            store,
+            work_dir(spark, "stream-ingest-checkpoint"),
+        )
+    )
+    return store.appended()
+
+
+def stream_refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir)
+    serving = ServingTable(spark, work_dir(spark, "serving"))
+    _await(
+        feeds.stream_ingest(
+            _landed(spark, tables_dir),
+            _watchlist(spark, tables_dir),
+            _lexicons(spark, tables_dir),
+            store,
+            work_dir(spark, "stream-refresh-checkpoint"),
+            serving=serving,
+        )
+    )
+    return serving.read()
+
+
+def stream_backfill_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    store = _store(spark, tables_dir)
+    responses = feeds.read_saved_responses(spark, _table(tables_dir, "search_responses"))
+    _await(
+        feeds.stream_backfill(
+            responses,
+            _backfill_range(spark, tables_dir),
+            _lexicons(spark, tables_dir),
+            store,
+            work_dir(spark, "archive-staging"),
+            work_dir(spark, "stream-backfill-checkpoint"),
+        )
+    )
+    return store.appended()
+
+
+def stream_first_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = work_dir(spark, "first-landings")
+    _await(feeds.stream_first_landings(_landed(spark, tables_dir), target, work_dir(spark, "first-landings-checkpoint")))
+    return spark.read.schema(schemas.RAW_POSTS).parquet(target)
+
+
+def stream_validate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = work_dir(spark, "quarantine")
+    _await(feeds.stream_validate_landings(_landed(spark, tables_dir), target, work_dir(spark, "quarantine-checkpoint")))
+    return spark.read.parquet(target)
+
+
+def stream_late_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = work_dir(spark, "late-monitor")
+    _await(feeds.stream_late_monitor(_landed(spark, tables_dir), target, work_dir(spark, "late-monitor-checkpoint")))
+    return feeds.latest_version(spark, target)
+
+
+def stream_daily_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = work_dir(spark, "mention-log")
+    _await(
+        feeds.stream_daily_mentions(
+            _landed(spark, tables_dir), _watchlist(spark, tables_dir), log, work_dir(spark, "mention-checkpoint")
+        )
+    )
+    return feeds.daily_mentions(spark, log)
