@@ -104,4 +104,10 @@ class ServingTable:
         target = f"{self.path}/{KEY_FILE}"
         if not _exists(self.spark, target):
             return []
-        return json.loads(self.spark.read.text(target).first()[0])["primary_key"]
+        p, fs = _hadoop(self.spark, target)
+        jio = self.spark.sparkContext._jvm.java.io
+        reader = jio.BufferedReader(jio.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            return json.loads(reader.readLine())["primary_key"]
+        finally:
+            reader.close()
