@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of ASCII white space: space, tab, LF, CR, FF and VT (Java regex).
-_WHITESPACE_RUN = r"[ \t\n\r\f\x0B]+"
-# The 32 ASCII punctuation characters (POSIX class, ASCII-only in Java regex),
-# stripped from both ends of each piece.
-_OUTER_PUNCT = r"^\p{Punct}+|\p{Punct}+$"
+# ASCII white space: space, tab, LF, CR, FF and VT (Java regex class).
+_WS = r"[ \t\n\r\f\x0B]"
+_WHITESPACE_RUN = _WS + "+"
+# The 32 ASCII punctuation characters (POSIX class, ASCII-only in Java regex)
+# at the start of a piece (after the text's start or a white space) and at
+# its end (before a white space or the very end; \A and \z, since Java's ^
+# and $ also match around a final Unicode line terminator).
+_LEADING_PUNCT = r"(?:\A|(?<=" + _WS + r"))\p{Punct}+"
+_TRAILING_PUNCT = r"\p{Punct}+(?=" + _WS + r"|\z)"
 
 # Markers the archive puts in place of a body that was taken down; the
 # backfill deletes them, first the removed marker, then the deleted one.
@@ -22,10 +26,13 @@ def tokens(text: Column) -> Column:
     Split on runs of ASCII white space, strip ASCII punctuation from both ends
     of each piece and drop pieces left empty.  Accents and other letters are
     kept, so 'renee' and 'renée' stay different words.
+
+    Edge punctuation is removed from the whole text by two anchored passes
+    before splitting, which gives the same pieces as stripping each piece
+    and avoids a regular expression per token.
     """
-    pieces = F.split(F.lower(text), _WHITESPACE_RUN)
-    stripped = F.transform(pieces, lambda p: F.regexp_replace(p, _OUTER_PUNCT, ""))
-    return F.filter(stripped, lambda p: p != F.lit(""))
+    stripped = F.regexp_replace(F.regexp_replace(F.lower(text), _LEADING_PUNCT, ""), _TRAILING_PUNCT, "")
+    return F.filter(F.split(stripped, _WHITESPACE_RUN), lambda p: p != F.lit(""))
 
 
 def body_or_empty(body: Column) -> Column:

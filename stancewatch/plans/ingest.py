@@ -26,6 +26,7 @@ from stancewatch.operators.search import (
     latest_landing,
     match_keywords,
 )
+from stancewatch.session import checkpoint_dir
 from stancewatch.sources.store import PostStore, with_post_month
 from stancewatch.sources.tables import flatten_responses
 
@@ -72,10 +73,20 @@ def _keyed(df: DataFrame, author: str, created: str, candidate: Column, text: Co
 
 
 def _finish(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -> DataFrame:
-    """One row per key is assumed.  Drop stored keys, score, add the month."""
+    """One row per key is assumed.  Drop stored keys, score, add the month.
+
+    The keyed batch is checkpointed (a reliable copy in the shared checkpoint
+    folder) before scoring: scoring reads the batch twice, once for the
+    texts and once to attach the scores, and without the cut both reads would
+    rerun the whole matching, capping and keying pipeline over the landed
+    posts.  The batch is already reduced to new keys, so the copy is small
+    next to its inputs.
+    """
     rows = with_post_month(rows)
     if store is not None:
         rows = rows.join(store.read().select("pk", "post_month"), ["pk", "post_month"], "left_anti")
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     scored = with_scores(rows, "pk", "text", lexicons.lexicon, lexicons.modifiers)
     return scored.select(*schemas.POST_COLUMNS)
 
