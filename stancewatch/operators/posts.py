@@ -49,9 +49,8 @@ def validate_raw_posts(raw_posts: DataFrame) -> DataFrame:
 def keyed_matches(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Matching posts (latest landing with an author) with the store key
     each would get per matched watchlist row."""
-    latest = latest_landing(raw_posts)
-    pairs = match_keywords(latest, watchlist)
-    return latest.join(pairs, "post_id").withColumn(
+    pairs = match_keywords(latest_landing(raw_posts), watchlist, carry=("author", "created_utc"))
+    return pairs.withColumn(
         "pk", post_key(F.col("author"), epoch_to_timestamp(F.col("created_utc")), F.col("candidate"))
     )
 

@@ -38,22 +38,36 @@ def watchlist_terms(watchlist: DataFrame) -> DataFrame:
     )
 
 
-def post_terms(posts: DataFrame, id_col: str = "post_id") -> DataFrame:
-    """One row per landing and distinct token of its title and body."""
+def post_terms(posts: DataFrame, id_col: str = "post_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per landing and distinct token of its title and body, with
+    the (small) ``carry`` columns alongside."""
     text = F.concat_ws(" ", F.col("title"), F.col("selftext"))
-    return posts.select(id_col, F.explode(F.array_distinct(tokens(text))).alias("term"))
+    return posts.select(id_col, *carry, F.explode(F.array_distinct(tokens(text))).alias("term"))
 
 
-def match_keywords(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+def match_keywords(raw_posts: DataFrame, watchlist: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of post and watchlist row where the post holds all the query's
     terms; one row per distinct (post_id, query_rank) over all landings.
-    Repeated watchlist rows give separate rows."""
+    Repeated watchlist rows give separate rows.
+
+    ``carry`` names columns that are fixed per post in the input (one landing
+    per post) to keep in the output, so callers need not join the posts back.
+    """
     terms = broadcast_if_small(watchlist_terms(watchlist))
-    hits = post_terms(raw_posts).join(terms, "term")
-    found = hits.groupBy("post_id", "query_rank", "candidate", "query", "n_terms").agg(
+    hits = post_terms(raw_posts, carry=carry).join(terms, "term")
+    found = hits.groupBy("post_id", *carry, "query_rank", "candidate", "query", "n_terms").agg(
         F.countDistinct("term").alias("found")
     )
-    return found.where(F.col("found") == F.col("n_terms")).select("post_id", "query_rank", "candidate", "query")
+    return found.where(F.col("found") == F.col("n_terms")).select("post_id", "query_rank", "candidate", "query", *carry)
+
+
+def landing_texts(raw_posts: DataFrame, landings: DataFrame) -> DataFrame:
+    """Title and body of the given (post_id, fetched_at) landings, read from
+    the landed rows through a broadcast semi join.  ``landings`` must be small
+    (a capped selection); copies of a landing are identical, so one is kept."""
+    keys = broadcast_if_small(landings.select("post_id", "fetched_at").distinct())
+    picked = raw_posts.join(keys, ["post_id", "fetched_at"], "left_semi")
+    return picked.select("post_id", "fetched_at", "title", "selftext").dropDuplicates(["post_id", "fetched_at"])
 
 
 def latest_landing(raw_posts: DataFrame) -> DataFrame:

@@ -23,9 +23,13 @@ from stancewatch.operators.search import (
     BACKFILL_CAP,
     LIVE_CAP,
     distinct_archive_posts,
+    landing_texts,
     latest_landing,
     match_keywords,
 )
+
+# Per-post columns of a landing that matching carries along.
+LANDING_FIELDS = ("author", "created_utc", "score", "fetched_at")
 from stancewatch.session import checkpoint_dir
 from stancewatch.sources.store import PostStore, with_post_month
 from stancewatch.sources.tables import flatten_responses
@@ -94,17 +98,17 @@ def _finish(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -> Dat
 def live_candidates(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CAP) -> DataFrame:
     """Keyed live rows before the per-key choice: each post's latest landing
     with an author, paired with every watchlist row it matches, newest ``n``
-    per watchlist row."""
+    per watchlist row.
+
+    Matching carries the landing's small columns, the cap runs on those, and
+    texts are read back only for the capped rows (at most ``n`` per watchlist
+    row), so the landed posts are shuffled once."""
     latest = latest_landing(raw_posts)
-    pairs = match_keywords(latest, watchlist)
-    capped = keep_first(
-        latest.join(pairs, "post_id"),
-        ["query_rank"],
-        [F.col("created_utc").desc(), F.col("post_id").asc()],
-        n,
-    )
-    capped = capped.withColumn("_query_rank", F.col("query_rank")).withColumn("_post_id", F.col("post_id"))
-    return _keyed(capped, "author", "created_utc", F.col("candidate"), live_text(F.col("title"), F.col("selftext")))
+    pairs = match_keywords(latest, watchlist, carry=LANDING_FIELDS)
+    capped = keep_first(pairs, ["query_rank"], [F.col("created_utc").desc(), F.col("post_id").asc()], n)
+    rows = capped.join(landing_texts(raw_posts, capped), ["post_id", "fetched_at"])
+    rows = rows.withColumn("_query_rank", F.col("query_rank")).withColumn("_post_id", F.col("post_id"))
+    return _keyed(rows, "author", "created_utc", F.col("candidate"), live_text(F.col("title"), F.col("selftext")))
 
 
 def live_batch(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CAP) -> DataFrame:
@@ -148,8 +152,10 @@ def _in_range(created: Column, r: BackfillRange) -> Column:
     return (day >= F.to_date(F.lit(r.start))) & (day <= F.to_date(F.lit(r.end)))
 
 
-def _daily_top(posts: DataFrame, r: BackfillRange, id_col: str) -> DataFrame:
-    """Score floor, range and author filters, then the day's top ``k``."""
+def _daily_top(posts: DataFrame, r: BackfillRange, id_col: str, tie_on_text: bool = True) -> DataFrame:
+    """Score floor, range and author filters, then the day's top ``k``.
+    Archive ids can repeat with other contents, so their ties are broken on
+    the content too; landed post ids are unique and need no text."""
     kept = posts.where(
         F.col("author").isNotNull() & (F.col("score") > r.min_score) & _in_range(F.col("created_utc"), r)
     ).withColumn("_day", utc_date_of_epoch(F.col("created_utc")))
@@ -157,10 +163,9 @@ def _daily_top(posts: DataFrame, r: BackfillRange, id_col: str) -> DataFrame:
         F.col("score").desc(),
         F.col("created_utc").asc(),
         F.col(id_col).asc(),
-        F.col("author").asc(),
-        F.col("title").asc_nulls_first(),
-        F.col("selftext").asc_nulls_first(),
     ]
+    if tie_on_text:
+        order += [F.col("author").asc(), F.col("title").asc_nulls_first(), F.col("selftext").asc_nulls_first()]
     return keep_first(kept, ["_day"], order, r.k).drop("_day")
 
 
@@ -196,10 +201,13 @@ def ingest_backfill(
 
 def landed_backfill_batch(raw_posts: DataFrame, watchlist_row: DataFrame, r: BackfillRange) -> DataFrame:
     """The backfill's rows built from landed posts instead of responses:
-    latest landing per post, matching the watchlist row."""
+    latest landing per post, matching the watchlist row, the day's top ``k``;
+    texts are read back for the kept rows only."""
     latest = latest_landing(raw_posts)
-    matching = latest.join(match_keywords(latest, watchlist_row).select("post_id"), "post_id", "left_semi")
-    return _backfill_keyed(_daily_top(matching, r, "post_id"), r, "post_id")
+    matching = match_keywords(latest, watchlist_row, carry=LANDING_FIELDS).drop("query_rank", "candidate", "query")
+    top = _daily_top(matching, r, "post_id", tie_on_text=False)
+    top = top.join(landing_texts(raw_posts, top), ["post_id", "fetched_at"])
+    return _backfill_keyed(top, r, "post_id")
 
 
 def backfill_from_landed_posts(
