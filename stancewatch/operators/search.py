@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stancewatch.functions.text import normalized, tokens
 from stancewatch.functions.time import utc_date_of_epoch
 from stancewatch.operators.common import global_position, keep_first
-from stancewatch.session import broadcast_if_small
+from stancewatch.session import broadcast_if_small, spread_if_narrow
 
 LIVE_CAP = 250
 BACKFILL_CAP = 100
@@ -42,7 +42,8 @@ def post_terms(posts: DataFrame, id_col: str = "post_id", carry: tuple[str, ...]
     """One row per landing and distinct token of its title and body, with
     the (small) ``carry`` columns alongside."""
     text = F.concat_ws(" ", F.col("title"), F.col("selftext"))
-    return posts.select(id_col, *carry, F.explode(F.array_distinct(tokens(text))).alias("term"))
+    narrow = spread_if_narrow(posts.select(id_col, *carry, "title", "selftext"))
+    return narrow.select(id_col, *carry, F.explode(F.array_distinct(tokens(text))).alias("term"))
 
 
 def match_keywords(raw_posts: DataFrame, watchlist: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
