@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stancewatch.functions.text import count_char, tokens
-from stancewatch.session import broadcast_if_small, spread_if_narrow
+from stancewatch.session import broadcast_if_small, small_lookup, spread_if_narrow
 
 # Rule constants of the VADER-style score.
 BOOST = Decimal("0.293")  # a booster adds, a dampener subtracts, this magnitude
@@ -115,9 +115,8 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
     """Polarity and subjectivity per id, for texts with at least one token
     the lexicon knows.  Use :func:`with_scores` to attach scores to a table
     (texts without matches score 0)."""
-    lex = broadcast_if_small(clean_lexicon(lexicon))
-    mods = clean_modifiers(modifiers)
-    mods = broadcast_if_small(mods)
+    lex = small_lookup(clean_lexicon(lexicon))
+    mods = small_lookup(clean_modifiers(modifiers))
     rows = _token_rows(docs, id_col, text_col).join(lex, F.col("tok") == lex["token"]).drop("token")
     for n in (1, 2, 3):
         m = mods.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stancewatch.functions.text import normalized, tokens
 from stancewatch.functions.time import utc_date_of_epoch
 from stancewatch.operators.common import global_position, keep_first
-from stancewatch.session import broadcast_if_small, spread_if_narrow
+from stancewatch.session import BROADCAST_ROW_LIMIT, broadcast_if_small, spread_if_narrow
 
 LIVE_CAP = 250
 BACKFILL_CAP = 100
@@ -62,11 +62,16 @@ def match_keywords(raw_posts: DataFrame, watchlist: DataFrame, carry: tuple[str,
     return found.where(F.col("found") == F.col("n_terms")).select("post_id", "query_rank", "candidate", "query", *carry)
 
 
-def landing_texts(raw_posts: DataFrame, landings: DataFrame) -> DataFrame:
+def landing_texts(raw_posts: DataFrame, landings: DataFrame, max_rows: int) -> DataFrame:
     """Title and body of the given (post_id, fetched_at) landings, read from
-    the landed rows through a broadcast semi join.  ``landings`` must be small
-    (a capped selection); copies of a landing are identical, so one is kept."""
-    keys = broadcast_if_small(landings.select("post_id", "fetched_at").distinct())
+    the landed rows; copies of a landing are identical, so one is kept.
+
+    ``max_rows`` is a bound on ``landings`` known from how it was built (a
+    cap per group times the number of groups), so the broadcast decision
+    needs no extra pass over the pipeline that produced it."""
+    keys = landings.select("post_id", "fetched_at").distinct()
+    if max_rows <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
     picked = raw_posts.join(keys, ["post_id", "fetched_at"], "left_semi")
     return picked.select("post_id", "fetched_at", "title", "selftext").dropDuplicates(["post_id", "fetched_at"])
 

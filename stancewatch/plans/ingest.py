@@ -8,6 +8,7 @@ heaviest step.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,7 +107,8 @@ def live_candidates(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CA
     latest = latest_landing(raw_posts)
     pairs = match_keywords(latest, watchlist, carry=LANDING_FIELDS)
     capped = keep_first(pairs, ["query_rank"], [F.col("created_utc").desc(), F.col("post_id").asc()], n)
-    rows = capped.join(landing_texts(raw_posts, capped), ["post_id", "fetched_at"])
+    bound = n * watchlist.count()
+    rows = capped.join(landing_texts(raw_posts, capped, bound), ["post_id", "fetched_at"])
     rows = rows.withColumn("_query_rank", F.col("query_rank")).withColumn("_post_id", F.col("post_id"))
     return _keyed(rows, "author", "created_utc", F.col("candidate"), live_text(F.col("title"), F.col("selftext")))
 
@@ -206,7 +208,8 @@ def landed_backfill_batch(raw_posts: DataFrame, watchlist_row: DataFrame, r: Bac
     latest = latest_landing(raw_posts)
     matching = match_keywords(latest, watchlist_row, carry=LANDING_FIELDS).drop("query_rank", "candidate", "query")
     top = _daily_top(matching, r, "post_id", tie_on_text=False)
-    top = top.join(landing_texts(raw_posts, top), ["post_id", "fetched_at"])
+    days = (dt.date.fromisoformat(r.end) - dt.date.fromisoformat(r.start)).days + 1
+    top = top.join(landing_texts(raw_posts, top, r.k * days), ["post_id", "fetched_at"])
     return _backfill_keyed(top, r, "post_id")
 
 

@@ -67,3 +67,13 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def small_lookup(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialize a small derived lookup table once (a reliable checkpoint in
+    the shared folder) and hint it for broadcast when its row count is within
+    ``limit``.  Joining it several times then re-reads a few stored rows
+    instead of recomputing the aggregation that produced it."""
+    checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return broadcast_if_small(stored, limit)
