@@ -226,6 +226,14 @@ def watchlist_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- store monitoring ------------------------------------------------------
 
 
+def author_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.author_concentration_daily(_posts(spark, tables_dir))
+
+
+def approval_by_normalized_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approval.approval_by_normalized_candidate(_posts(spark, tables_dir))
+
+
 def mention_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.mention_volume_daily(_posts(spark, tables_dir))
 

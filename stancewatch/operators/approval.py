@@ -380,3 +380,14 @@ def weekly_approval_change(posts: DataFrame) -> DataFrame:
         F.lag("start_of_week").over(order).alias("prev_week"),
         F.lag("votes_opinion_pct").over(order).alias("prev_pct"),
     ).withColumn("change", F.col("votes_opinion_pct") - F.col("prev_pct"))
+
+
+def normalize_candidates(posts: DataFrame) -> DataFrame:
+    """Posts with outer spaces removed from candidate names, so a spelling
+    with a trailing space counts toward the same candidate."""
+    return posts.withColumn("candidate", F.trim(F.col("candidate")))
+
+
+def approval_by_normalized_candidate(posts: DataFrame) -> DataFrame:
+    """The published summary with candidate names trimmed first."""
+    return build_summary(normalize_candidates(posts))

@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) for the approval chain.
 
-The statements restate the approval definitions with plain joins and GROUP BY
-over the ``posts`` table, independently of the window-based DataFrame plan in
-:mod:`stancewatch.operators.approval`; the tests run both and compare.  Shares
+The statements restate the approval definitions the way they are usually
+written, stance groups joined to their daily totals and maxima, over the
+``posts`` table; the DataFrame plan in :mod:`stancewatch.operators.approval`
+computes the same figures from one per-day aggregate, and the tests run both
+and compare.  Shares
 are rounded from exact integers, halves away from zero, as in the library.
 """
 
@@ -210,3 +212,10 @@ SELECT COALESCE(d.candidate, p.candidate) AS candidate, daily_total, weekly_tota
        COALESCE(daily_total = weekly_total AND weekly_total = monthly_total, FALSE) AS consistent
 FROM d FULL OUTER JOIN p ON d.candidate = p.candidate
 """
+
+# The same chain over posts whose candidate names are trimmed.
+APPROVAL_BY_NORMALIZED_CANDIDATE_SQL = (
+    "WITH posts AS (SELECT * REPLACE (trim(candidate, ' ') AS candidate) FROM main.posts),\n"
+    + _CHAIN.replace("WITH stance AS", "stance AS", 1)
+    + "SELECT * FROM summary"
+)

@@ -208,3 +208,20 @@ SELECT 'query', lower(trim(query)), list_sort(list_distinct(list(query))), COUNT
 FROM watchlist WHERE query IS NOT NULL GROUP BY 2
 HAVING COUNT(DISTINCT query) > 1 OR COUNT(*) > 1
 """
+
+AUTHOR_CONCENTRATION_DAILY_SQL = f"""
+WITH a AS (
+    SELECT candidate, {_UTC_DATE} AS date, user_id, COALESCE(SUM(votes), 0)::BIGINT AS v
+    FROM posts WHERE candidate IS NOT NULL AND "timestamp" IS NOT NULL AND user_id IS NOT NULL
+    GROUP BY ALL
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY candidate, date ORDER BY v DESC, user_id ASC) AS rn,
+           SUM(v) OVER (PARTITION BY candidate, date) AS total,
+           COUNT(*) OVER (PARTITION BY candidate, date) AS n
+    FROM a
+)
+SELECT candidate, date, total::BIGINT AS votes, n::BIGINT AS n_authors, user_id AS top_author,
+       v AS top_author_votes,
+       CASE WHEN total = 0 THEN NULL ELSE CAST(v AS DOUBLE) / total END AS top_author_share
+FROM r WHERE rn = 1
+"""

@@ -21,6 +21,7 @@ ORACLES = {
     "approval_trend_7day": approval_sql.APPROVAL_TREND_7DAY_SQL,
     "weekly_approval_change": approval_sql.WEEKLY_APPROVAL_CHANGE_SQL,
     "summary_consistency_check": approval_sql.SUMMARY_CONSISTENCY_CHECK_SQL,
+    "approval_by_normalized_candidate": approval_sql.APPROVAL_BY_NORMALIZED_CANDIDATE_SQL,
 }
 
 

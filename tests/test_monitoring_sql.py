@@ -26,6 +26,7 @@ ORACLES = {
     "sort_posts": m.SORT_POSTS_SQL,
     "backfill_gap_days": m.BACKFILL_GAP_DAYS_SQL,
     "watchlist_name_conflicts": m.WATCHLIST_NAME_CONFLICTS_SQL,
+    "author_concentration_daily": m.AUTHOR_CONCENTRATION_DAILY_SQL,
 }
 
 
