@@ -68,9 +68,12 @@ def post_keys(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 def duplicate_landings(raw_posts: DataFrame) -> DataFrame:
     """Per UTC landing day: rows landed, exact copies (rows beyond the first
     of identical rows) and re-fetches (distinct rows of a post already landed
-    at an earlier time, on any day)."""
-    cols = raw_posts.columns
-    distinct_rows = raw_posts.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    at an earlier time, on any day).
+
+    Landed rows equal in post id and landing time are copies of each other,
+    so distinct rows are distinct (post_id, fetched_at) pairs and the scan
+    reads those two columns only; texts never reach the shuffle."""
+    distinct_rows = raw_posts.groupBy("post_id", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
     first_fetch = F.min("fetched_at").over(Window.partitionBy("post_id"))
     flagged = distinct_rows.withColumn("refetch", F.col("fetched_at") > first_fetch)
     return flagged.groupBy(utc_date(F.col("fetched_at")).alias("day")).agg(
