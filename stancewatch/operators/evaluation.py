@@ -48,13 +48,6 @@ def label_predictions(sample: DataFrame, lexicon: DataFrame, modifiers: DataFram
     )
 
 
-def _accuracy_columns(correct: Column, n: Column) -> list[Column]:
-    return [
-        n.alias("n"),
-        safe_share(correct, n).alias("accuracy"),
-    ]
-
-
 def evaluate_classifier(predictions: DataFrame) -> DataFrame:
     """One row: evaluable rows, accuracy (exact label match), accuracy to two
     places (halves away from zero) and the AUC of the hard predictions."""

@@ -27,7 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     session without it (tests, notebooks) gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = (
+        sc.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+    )
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
