@@ -19,7 +19,7 @@ from stancewatch.plans import ingest, refresh
 from stancewatch.session import use_utc, work_dir
 from stancewatch.sources import tables as src
 from stancewatch.sources import views
-from stancewatch.sources.serving import ServingTable
+from stancewatch.sources.serving import ServingTable, VersionedTable
 from stancewatch.sources.store import PostStore
 from stancewatch.streaming import feeds
 
@@ -380,8 +380,9 @@ def live_batch_against_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recurring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     serving = ServingTable(spark, work_dir(spark, "serving"))
+    sums = VersionedTable(spark, work_dir(spark, "day-sums"))
     return refresh.recurring_refresh(
-        _raw(spark, tables_dir), _watchlist(spark, tables_dir), _lexicons(spark, tables_dir), store, serving
+        _raw(spark, tables_dir), _watchlist(spark, tables_dir), _lexicons(spark, tables_dir), store, serving, sums
     )
 
 
@@ -427,6 +428,7 @@ def stream_refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             store,
             work_dir(spark, "stream-refresh-checkpoint"),
             serving=serving,
+            sums=VersionedTable(spark, work_dir(spark, "day-sums")),
         )
     )
     return serving.read()

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from stancewatch.functions.keys import summary_key
 from stancewatch.functions.labels import APPROVES, DISAPPROVES, is_counted, stance, stance_sign
 from stancewatch.functions.numeric import (
+    WEIGHT_DECIMAL,
     exact_polarity,
     round_half_up,
     rounded_ratio,
@@ -52,6 +53,8 @@ DAILY_COLUMNS = [
     "weighted_votes_opinion_pct",
 ]
 FRAME_COLUMNS = DAILY_COLUMNS + ["time_frame"]
+# Stored per-day weights: exact, and wide enough for any realistic day.
+DAY_WEIGHT = WEIGHT_DECIMAL
 
 
 def objective_posts(posts: DataFrame, below: float = 0.5) -> DataFrame:
@@ -92,18 +95,15 @@ def _clamp(c: Column) -> Column:
     return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
-def day_table(posts: DataFrame) -> DataFrame:
-    """One row per candidate and day holding both stance groups side by side.
+DAY_SUM_COLUMNS = ["candidate", "date", "a_n", "a_votes", "a_weight", "d_n", "d_votes", "d_weight"]
 
-    Columns per side (``a`` approving, ``d`` disapproving): ``_n`` rows,
-    ``_votes``, exact ``_weight``, signed shares ``_vpct`` / ``_wpct`` (null
-    when the group is absent) and ``_kept`` (the group's votes are above 0).
-    Day columns: ``total_votes``, ``total_weight`` (sum of the groups'
-    absolute weights), the day's approval ``day_vpct`` / ``day_wpct`` (largest
-    clamped share, nulls skipped) and ``approve_votes`` (votes of the kept
-    approving group, else 0).  Rows with a null candidate or day are dropped,
-    as the published chain joins on both.
-    """
+
+def day_sums(posts: DataFrame) -> DataFrame:
+    """Per candidate and UTC day, both stance groups' row counts, votes and
+    exact weights, from the objective posts.  Every column is a sum, so the
+    sums of two sets of posts add up to the sums of their union; this is the
+    table incremental refreshes maintain.  Rows with a null candidate or day
+    are dropped, as the published chain joins on both."""
     rows = objective_posts(posts).select(
         "candidate",
         utc_date(F.col("timestamp")).alias("date"),
@@ -113,14 +113,33 @@ def day_table(posts: DataFrame) -> DataFrame:
     )
     rows = rows.where(F.col("candidate").isNotNull() & F.col("date").isNotNull())
     a, d = F.col("approving"), ~F.col("approving")
-    day = rows.groupBy("candidate", "date").agg(
+    return rows.groupBy("candidate", "date").agg(
         F.count(F.when(a, F.lit(1))).alias("a_n"),
         F.sum(F.when(a, F.col("votes"))).alias("a_votes"),
-        F.sum(F.when(a, F.col("weight"))).alias("a_weight"),
+        F.sum(F.when(a, F.col("weight"))).cast(DAY_WEIGHT).alias("a_weight"),
         F.count(F.when(d, F.lit(1))).alias("d_n"),
         F.sum(F.when(d, F.col("votes"))).alias("d_votes"),
-        F.sum(F.when(d, F.col("weight"))).alias("d_weight"),
+        F.sum(F.when(d, F.col("weight"))).cast(DAY_WEIGHT).alias("d_weight"),
     )
+
+
+def day_table(posts: DataFrame) -> DataFrame:
+    """The per-day table of :func:`day_table_from_sums` over ``posts``."""
+    return day_table_from_sums(day_sums(posts))
+
+
+def day_table_from_sums(sums: DataFrame) -> DataFrame:
+    """One row per candidate and day holding both stance groups side by side.
+
+    Columns per side (``a`` approving, ``d`` disapproving): ``_n`` rows,
+    ``_votes``, exact ``_weight``, signed shares ``_vpct`` / ``_wpct`` (null
+    when the group is absent) and ``_kept`` (the group's votes are above 0).
+    Day columns: ``total_votes``, ``total_weight`` (sum of the groups'
+    absolute weights), the day's approval ``day_vpct`` / ``day_wpct`` (largest
+    clamped share, nulls skipped) and ``approve_votes`` (votes of the kept
+    approving group, else 0).
+    """
+    day = sums
     day = day.withColumn("total_votes", _null_aware_sum(F.col("a_votes"), F.col("d_votes"))).withColumn(
         "total_weight", _null_aware_sum(F.abs("a_weight"), F.abs("d_weight"))
     )
@@ -252,7 +271,12 @@ def all_time_frames(posts: DataFrame) -> DataFrame:
     would scan the posts once per branch, because each branch prunes other
     columns and the scans stop being shared.
     """
-    day = day_table(posts)
+    return frames_from_day_table(day_table(posts))
+
+
+def frames_from_day_table(day: DataFrame) -> DataFrame:
+    """The three stacked grains from a per-day table (see
+    :func:`all_time_frames`)."""
     survives = F.col("a_kept") | F.col("d_kept")
     null_long = F.lit(None).cast("long")
     null_double = F.lit(None).cast("double")
@@ -324,6 +348,11 @@ def build_summary(posts: DataFrame) -> DataFrame:
     return summary_from_frames(all_time_frames(posts))
 
 
+def summary_from_day_sums(sums: DataFrame) -> DataFrame:
+    """The published table from maintained per-day sums."""
+    return summary_from_frames(frames_from_day_table(day_table_from_sums(sums)))
+
+
 def check_summary_keys(summary: DataFrame) -> DataFrame:
     """Keys that occur more than once; publishing must stop on any row."""
     return summary.groupBy("pk").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

@@ -77,7 +77,7 @@ def _keyed(df: DataFrame, author: str, created: str, candidate: Column, text: Co
     )
 
 
-def _finish(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -> DataFrame:
+def finish_batch(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -> DataFrame:
     """One row per key is assumed.  Drop stored keys, score, add the month.
 
     The keyed batch is checkpointed (a reliable copy in the shared checkpoint
@@ -129,7 +129,7 @@ def ingest_live(
 ) -> DataFrame:
     """Newest matching posts per watchlist query, composed, keyed, reduced to
     one row per key and scored; with ``store``, only keys not yet stored."""
-    return _finish(live_batch(raw_posts, watchlist, n), lexicons, store)
+    return finish_batch(live_batch(raw_posts, watchlist, n), lexicons, store)
 
 
 def live_batch_against_store(
@@ -198,7 +198,7 @@ def ingest_backfill(
     """Each day's top posts of one query from saved archive responses,
     cleaned of removal markers, keyed (highest score wins a shared key),
     scored; with ``store``, only keys not yet stored."""
-    return _finish(backfill_batch(responses, r), lexicons, store)
+    return finish_batch(backfill_batch(responses, r), lexicons, store)
 
 
 def landed_backfill_batch(raw_posts: DataFrame, watchlist_row: DataFrame, r: BackfillRange) -> DataFrame:
@@ -220,4 +220,4 @@ def backfill_from_landed_posts(
     lexicons: Lexicons,
     store: PostStore | None = None,
 ) -> DataFrame:
-    return _finish(landed_backfill_batch(raw_posts, watchlist_row, r), lexicons, store)
+    return finish_batch(landed_backfill_batch(raw_posts, watchlist_row, r), lexicons, store)

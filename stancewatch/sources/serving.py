@@ -41,13 +41,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-class ServingTable:
-    """A table at ``path`` made of complete versions; the newest is served."""
+class VersionedTable:
+    """A table at ``path`` made of complete versions; the newest is current.
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "pk"):
+    Each write goes to a new version folder; a version counts once Spark's
+    committer has written its ``_SUCCESS`` marker."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
 
     def versions(self) -> list[str]:
         p, fs = _hadoop(self.spark, self.path)
@@ -64,9 +66,24 @@ class ServingTable:
     def read(self) -> DataFrame:
         version = self.current_version()
         if version is None:
-            raise FileNotFoundError(f"{self.path} has not been published yet")
+            raise FileNotFoundError(f"{self.path} has not been written yet")
+        return self.spark.read.parquet(f"{self.path}/{version}")
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new current version and return it as stored."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
         return self.spark.read.parquet(f"{self.path}/{version}")
 
+
+class ServingTable(VersionedTable):
+    """The published table: versions of the summary, keyed by ``key``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "pk"):
+        super().__init__(spark, path)
+        self.key = key
+
     def _declare_key(self) -> None:
         target = f"{self.path}/{KEY_FILE}"
         if _exists(self.spark, target):
@@ -82,11 +99,9 @@ class ServingTable:
         key repeats."""
         if check_summary_keys(summary).limit(1).count():
             raise DuplicateKeys(f"summary repeats keys; {self.path} left unchanged")
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        version = f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-        summary.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        served = self.write(summary)
         self._declare_key()
-        return self.spark.read.parquet(f"{self.path}/{version}")
+        return served
 
     def record_success(self) -> None:
         """Append the time of this successful run to the run log."""

@@ -53,7 +53,7 @@ def test_ingest_does_not_depend_on_batching_or_restarts(spark, data_root, feed,
     streamed = store.appended()
 
     raw = src.scan_raw_posts(spark, src.table_path(d, "raw_posts"))
-    once = ingest._finish(feeds.stream_batch_rows(raw, wl), lex, PostStore(spark, str(tmp_path / "other"), snapshots=(src.table_path(d, "posts"),)))
+    once = ingest.finish_batch(feeds.stream_batch_rows(raw, wl), lex, PostStore(spark, str(tmp_path / "other"), snapshots=(src.table_path(d, "posts"),)))
     cols = schemas.POST_COLUMNS
     assert streamed.count() == streamed.select("pk").distinct().count()
     assert _rows(streamed, cols) == _rows(once, cols)
@@ -94,3 +94,25 @@ def test_daily_mentions_and_late_monitor(spark, data_root, feed, tmp_path):
     assert _rows(feeds.daily_mentions(spark, log), cols) == _rows(expected, cols)
     one_batch = jobs.stream_late_monitor(spark, d)
     assert _rows(feeds.latest_version(spark, late), ["day", "landings", "late"]) == _rows(one_batch, ["day", "landings", "late"])
+
+
+def test_incremental_summary_equals_full_recompute(spark, data_root, feed, tmp_path):
+    from stancewatch.operators import approval
+    from stancewatch.sources.serving import ServingTable, VersionedTable
+
+    d = os.path.join(data_root, "sf0.01")
+    wl = src.load_watchlist(spark, src.table_path(d, "watchlist"))
+    lex = ingest.Lexicons(
+        src.load_lexicon(spark, src.table_path(d, "lexicon")), src.load_modifiers(spark, src.table_path(d, "modifiers"))
+    )
+    landing = str(tmp_path / "landing")
+    _land(landing, feed, 3)
+    store = PostStore(spark, str(tmp_path / "store"), snapshots=(src.table_path(d, "posts"),))
+    serving = ServingTable(spark, str(tmp_path / "serving"))
+    sums = VersionedTable(spark, str(tmp_path / "sums"))
+    feeds.stream_ingest(
+        feeds.read_landed_posts(spark, landing, 1), wl, lex, store, str(tmp_path / "ckpt"), serving=serving, sums=sums
+    ).awaitTermination()
+    assert len(sums.versions()) == 3
+    cols = schemas.SUMMARY_COLUMNS
+    assert _rows(serving.read(), cols) == _rows(approval.build_summary(store.read()), cols)
