@@ -81,17 +81,15 @@ def finish_batch(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -
     """One row per key is assumed.  Drop stored keys, score, add the month.
 
     The keyed batch is checkpointed (a reliable copy in the shared checkpoint
-    folder) before scoring: scoring reads the batch twice, once for the
-    texts and once to attach the scores, and without the cut both reads would
-    rerun the whole matching, capping and keying pipeline over the landed
-    posts.  The batch is already reduced to new keys, so the copy is small
-    next to its inputs.
+    folder) first: the store probe and scoring each read it twice, and
+    without the cut every read would rerun the whole matching, capping and
+    keying pipeline over the landed posts.  The batch is capped or a single
+    micro-batch, so the copy is small next to its inputs.
     """
-    rows = with_post_month(rows)
-    if store is not None:
-        rows = rows.join(store.read().select("pk", "post_month"), ["pk", "post_month"], "left_anti")
     checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    rows = with_post_month(rows).checkpoint(eager=True)
+    if store is not None:
+        rows = store.new_rows(rows)
     scored = with_scores(rows, "pk", "text", lexicons.lexicon, lexicons.modifiers)
     return scored.select(*schemas.POST_COLUMNS)
 
