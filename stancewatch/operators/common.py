@@ -59,3 +59,35 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn("_one", F.lit(1))
     right = one_row.withColumn("_one", F.lit(1))
     return left.join(F.broadcast(right), "_one").drop("_one")
+
+
+def _key_match(left: str, right: str, keys: list[str], null_safe: bool) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        a, b = F.col(f"{left}.{k}"), F.col(f"{right}.{k}")
+        cond = cond & (a.eqNullSafe(b) if null_safe else a == b)
+    return cond
+
+
+def stored_matches(table: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
+    """Rows of a large ``table`` whose keys occur in a small ``batch``; keys
+    compare null-safely unless they can never be null (plain keys let
+    partition pruning see a partition column).
+
+    The batch's keys are broadcast (after a size check) and the table's rows
+    stream past them in a semi join, so the table is scanned but never
+    shuffled; dynamic partition pruning can skip partitions the batch lacks.
+    """
+    from stancewatch.session import broadcast_if_small
+
+    probe = broadcast_if_small(batch.select(*keys)).alias("_probe")
+    return table.alias("_table").join(probe, _key_match("_table", "_probe", keys, null_safe), "left_semi")
+
+
+def absent_from(batch: DataFrame, table: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
+    """Rows of ``batch`` whose keys do not occur in ``table``: the insert-once
+    test.  The few stored matches are found
+    with :func:`stored_matches` and broadcast into an anti join.  ``batch``
+    is read twice, so pass a materialized one."""
+    hits = F.broadcast(stored_matches(table.select(*keys), batch, keys, null_safe)).alias("_hits")
+    return batch.alias("_batch").join(hits, _key_match("_batch", "_hits", keys, null_safe), "left_anti")

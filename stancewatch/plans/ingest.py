@@ -18,7 +18,7 @@ from stancewatch import schemas
 from stancewatch.functions.keys import post_key
 from stancewatch.functions.text import backfill_text, live_text, normalized
 from stancewatch.functions.time import epoch_to_timestamp, utc_date_of_epoch
-from stancewatch.operators.common import keep_first
+from stancewatch.operators.common import keep_first, stored_matches
 from stancewatch.operators.scoring import with_scores
 from stancewatch.operators.search import (
     BACKFILL_CAP,
@@ -135,9 +135,12 @@ def live_batch_against_store(
 ) -> DataFrame:
     """Each key of a live batch, whether it is new or already stored, and the
     votes the store holds for it afterwards: stored votes always win."""
-    batch = live_batch(raw_posts, watchlist, n).select("pk", F.col("votes").alias("batch_votes"))
-    stored = store.read().select("pk", F.col("votes").alias("stored_votes"), F.lit(True).alias("_stored"))
-    joined = batch.join(stored, "pk", "left")
+    checkpoint_dir(raw_posts.sparkSession)
+    batch = live_batch(raw_posts, watchlist, n).select("pk", F.col("votes").alias("batch_votes")).checkpoint(eager=True)
+    stored = stored_matches(store.read(), batch, ["pk"], null_safe=False).select(
+        "pk", F.col("votes").alias("stored_votes"), F.lit(True).alias("_stored")
+    )
+    joined = batch.join(F.broadcast(stored), "pk", "left")
     return joined.select(
         "pk",
         F.when(F.col("_stored"), F.lit("stored")).otherwise(F.lit("new")).alias("status"),
