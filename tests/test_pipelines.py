@@ -219,3 +219,30 @@ def test_held_out_classifier_beats_majority(spark, data_root):
     majority = train.groupBy("correct_sentiment").count().agg(F.max("count")).first()[0] / train.count()
     assert train.count() >= 1000
     assert accuracy >= 0.55 and accuracy >= majority
+
+
+def test_streamed_backfill_equals_batch_backfill(spark, sf001):
+    from stancewatch import jobs
+
+    cols = schemas.POST_COLUMNS
+    streamed = sorted(tuple(r[c] for c in cols) for r in jobs.stream_backfill_responses(spark, sf001).collect())
+    batch = sorted(tuple(r[c] for c in cols) for r in jobs.ingest_backfill(spark, sf001).collect())
+    assert streamed == batch and len(batch) > 0
+
+
+def test_recurring_refresh_is_idempotent(spark, sf001, scratch):
+    from stancewatch import jobs
+    from stancewatch.plans import refresh
+    from stancewatch.sources.serving import VersionedTable
+
+    raw, wl, lex = jobs._raw(spark, sf001), jobs._watchlist(spark, sf001), jobs._lexicons(spark, sf001)
+    store = PostStore(spark, f"{scratch}/store", snapshots=(f"{sf001}/posts.parquet",))
+    serving = ServingTable(spark, f"{scratch}/serving")
+    sums = VersionedTable(spark, f"{scratch}/sums")
+    first = sorted(map(tuple, refresh.recurring_refresh(raw, wl, lex, store, serving, sums).collect()))
+    stored = store.read().count()
+    second = sorted(map(tuple, refresh.recurring_refresh(raw, wl, lex, store, serving, sums).collect()))
+    assert store.read().count() == stored
+    assert first == second
+    assert first == sorted(map(tuple, approval.build_summary(store.read()).collect()))
+    assert serving.last_success() is not None
