@@ -74,8 +74,10 @@ def test_first_landings_and_quarantine(spark, data_root, feed, tmp_path):
     assert _rows(spark.read.parquet(q_target), q_cols) == _rows(posts_ops.validate_raw_posts(raw), q_cols)
 
 
-def test_daily_mentions_and_late_monitor(spark, data_root, feed, tmp_path):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_mentions_and_late_monitor(spark, data_root, tmp_path, folder):
+    d = os.path.join(data_root, folder)
+    feed = pq.read_table(os.path.join(d, "raw_posts.parquet"))
     landing = str(tmp_path / "landing")
     _land(landing, feed, 3)
     wl = src.load_watchlist(spark, src.table_path(d, "watchlist"))
