@@ -1,4 +1,4 @@
-"""Declared-schema readers for the landed, reference and stored tables.
+"""Declared-schema readers for the landed, lookup and stored tables.
 
 Each reader checks the file's own columns against the declared schema before
 binding it, so a file that does not fit fails loudly instead of reading as
