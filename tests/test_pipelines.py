@@ -246,3 +246,20 @@ def test_recurring_refresh_is_idempotent(spark, sf001, scratch):
     assert first == second
     assert first == sorted(map(tuple, approval.build_summary(store.read()).collect()))
     assert serving.last_success() is not None
+
+
+def test_declared_schema_refuses_files_that_do_not_fit(spark, scratch):
+    from stancewatch.sources import tables as src
+
+    path = f"{scratch}/raw_missing_title.parquet"
+    good = _raw(spark, [(1, "u1", EPOCH, 3, "alpha", None, None)])
+    good.drop("title").write.parquet(path)
+    with pytest.raises(src.SchemaMismatch):
+        src.scan_raw_posts(spark, path)
+    wrong_type = f"{scratch}/raw_string_score.parquet"
+    good.withColumn("score", F.col("score").cast("string")).write.parquet(wrong_type)
+    with pytest.raises(src.SchemaMismatch):
+        src.scan_raw_posts(spark, wrong_type)
+    fine = f"{scratch}/raw_ok.parquet"
+    good.write.parquet(fine)
+    assert src.scan_raw_posts(spark, fine).count() == 1
