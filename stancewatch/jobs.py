@@ -215,8 +215,9 @@ def store_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = ingest.BackfillRange(query="", candidate="")
-    return monitoring.backfill_gap_days(_responses(spark, tables_dir), _watchlist(spark, tables_dir), r.start, r.end)
+    return monitoring.backfill_gap_days(
+        _responses(spark, tables_dir), _watchlist(spark, tables_dir), ingest.BACKFILL_START, ingest.BACKFILL_END
+    )
 
 
 def watchlist_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ class Lexicons:
     modifiers: DataFrame
 
 
+# The backfill's default UTC day range, both ends included.
+BACKFILL_START, BACKFILL_END = "2024-06-01", "2024-09-29"
+
+
 @dataclass(frozen=True)
 class BackfillRange:
     """A backfill of one watchlist query over UTC days ``start``..``end``
@@ -50,8 +54,8 @@ class BackfillRange:
 
     query: str
     candidate: str
-    start: str = "2024-06-01"
-    end: str = "2024-09-29"
+    start: str = BACKFILL_START
+    end: str = BACKFILL_END
     k: int = BACKFILL_CAP
     min_score: int = 1
 
