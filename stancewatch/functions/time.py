@@ -45,3 +45,17 @@ def format_date(d: Column) -> Column:
 def days_between(start: str, end: str) -> Column:
     """Array of the dates from ``start`` through ``end``, both included."""
     return F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+
+
+def day_windows(start: str, end: str) -> Column:
+    """Array of one-day UTC windows from ``start`` through ``end``: structs
+    of ``day`` and its ``after_utc`` / ``before_utc`` epoch bounds
+    (half-open)."""
+    return F.transform(
+        days_between(start, end),
+        lambda d: F.struct(
+            d.alias("day"),
+            (F.unix_date(d).cast("long") * SECONDS_PER_DAY).alias("after_utc"),
+            ((F.unix_date(d).cast("long") + 1) * SECONDS_PER_DAY).alias("before_utc"),
+        ),
+    )

@@ -63,18 +63,29 @@ def objective_posts(posts: DataFrame, below: float = 0.5) -> DataFrame:
     return posts.where(is_counted(F.col("polarity"), F.col("subjectivity"), below))
 
 
+def derive_stance(df: DataFrame) -> DataFrame:
+    """Adds ``opinion``: approves when polarity is above 0, else disapproves."""
+    return df.withColumn("opinion", stance(F.col("polarity")))
+
+
+def weight_votes(df: DataFrame) -> DataFrame:
+    """Adds ``votes_opinion`` (votes signed by stance) and the exact decimal
+    ``weight`` (votes times polarity)."""
+    return df.withColumn("votes_opinion", stance_sign(F.col("polarity")) * F.col("votes")).withColumn(
+        "weight", F.col("votes") * exact_polarity(F.col("polarity"))
+    )
+
+
+def filter_positive_votes(df: DataFrame) -> DataFrame:
+    """Keeps stance groups whose summed votes are above zero."""
+    return df.where(F.col("votes") > 0)
+
+
 def daily_stance(posts: DataFrame) -> DataFrame:
     """Votes, signed votes and polarity-weighted votes per candidate, day and
     stance.  Candidate text is kept exactly; a null candidate or day is its
     own group.  Null votes add nothing; negative votes count as they are."""
-    rows = objective_posts(posts).select(
-        "candidate",
-        utc_date(F.col("timestamp")).alias("date"),
-        stance(F.col("polarity")).alias("opinion"),
-        "votes",
-        (stance_sign(F.col("polarity")) * F.col("votes")).alias("votes_opinion"),
-        (F.col("votes") * exact_polarity(F.col("polarity"))).alias("weight"),
-    )
+    rows = weight_votes(derive_stance(objective_posts(posts))).withColumn("date", utc_date(F.col("timestamp")))
     return rows.groupBy("candidate", "date", "opinion").agg(
         F.sum("votes").alias("votes"),
         F.sum("votes_opinion").alias("votes_opinion"),
@@ -223,7 +234,7 @@ def daily_approval(posts: DataFrame) -> DataFrame:
     """The day's approval carried on both stance rows, keeping only groups
     whose summed votes are above zero.  Dropped groups still count in the
     day's totals because the filter runs after the shares."""
-    return _stance_rows(day_table(posts)).where("kept").select(*DAILY_COLUMNS)
+    return filter_positive_votes(_stance_rows(day_table(posts)).where("exists")).select(*DAILY_COLUMNS)
 
 
 def collapse_days_from(day: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ statistics and store rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancewatch.functions.keys import post_key
@@ -129,3 +129,44 @@ def store_integrity_check(posts: DataFrame) -> DataFrame:
         lambda r: r.isNotNull(),
     )
     return posts.select("pk", F.explode(broken).alias("rule"))
+
+
+def project_posts(df: DataFrame, author: str, created: str, candidate: Column, text: Column) -> DataFrame:
+    """Landed rows in the store's shape: key, ``user_id`` (author),
+    ``timestamp`` (creation time), composed ``text``, ``votes`` (score) and
+    ``candidate``; columns whose names start with ``_`` ride along for
+    later tie-breaks."""
+    ts = epoch_to_timestamp(F.col(created))
+    return df.select(
+        post_key(F.col(author), ts, candidate).alias("pk"),
+        F.col(author).alias("user_id"),
+        ts.alias("timestamp"),
+        text.alias("text"),
+        F.col("score").alias("votes"),
+        candidate.alias("candidate"),
+        *[c for c in df.columns if c.startswith("_")],
+    )
+
+
+def tag_candidate(df: DataFrame, name: str) -> DataFrame:
+    """Labels every row of a single-query result with its candidate."""
+    return df.withColumn("candidate", F.lit(name))
+
+
+def filter_time_range(df: DataFrame, start: str, end: str, created: str = "created_utc") -> DataFrame:
+    """Posts created from ``start`` through the whole UTC day ``end``."""
+    day = utc_date_of_epoch(F.col(created))
+    return df.where((day >= F.to_date(F.lit(start))) & (day <= F.to_date(F.lit(end))))
+
+
+def filter_min_score(df: DataFrame, above: int = 1) -> DataFrame:
+    """Posts scored strictly above ``above``."""
+    return df.where(F.col("score") > above)
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenates result batches by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

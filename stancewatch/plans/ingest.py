@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancewatch import schemas
-from stancewatch.functions.keys import post_key
 from stancewatch.functions.text import backfill_text, live_text, normalized
-from stancewatch.functions.time import epoch_to_timestamp, utc_date_of_epoch
+from stancewatch.functions.time import utc_date_of_epoch
 from stancewatch.operators.common import keep_first, stored_matches
+from stancewatch.operators.posts import filter_min_score, filter_time_range, project_posts, tag_candidate
 from stancewatch.operators.scoring import with_scores
 from stancewatch.operators.search import (
     BACKFILL_CAP,
@@ -68,19 +68,6 @@ def watchlist_entry(watchlist: DataFrame, query_rank: int = 0) -> tuple[str, str
     return row["query"], row["candidate"]
 
 
-def _keyed(df: DataFrame, author: str, created: str, candidate: Column, text: Column) -> DataFrame:
-    ts = epoch_to_timestamp(F.col(created))
-    return df.select(
-        post_key(F.col(author), ts, candidate).alias("pk"),
-        F.col(author).alias("user_id"),
-        ts.alias("timestamp"),
-        text.alias("text"),
-        F.col("score").alias("votes"),
-        candidate.alias("candidate"),
-        *[c for c in df.columns if c.startswith("_")],
-    )
-
-
 def finish_batch(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -> DataFrame:
     """One row per key is assumed.  Drop stored keys, score, add the month.
 
@@ -112,7 +99,7 @@ def live_candidates(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CA
     bound = n * watchlist.count()
     rows = capped.join(landing_texts(raw_posts, capped, bound), ["post_id", "fetched_at"])
     rows = rows.withColumn("_query_rank", F.col("query_rank")).withColumn("_post_id", F.col("post_id"))
-    return _keyed(rows, "author", "created_utc", F.col("candidate"), live_text(F.col("title"), F.col("selftext")))
+    return project_posts(rows, "author", "created_utc", F.col("candidate"), live_text(F.col("title"), F.col("selftext")))
 
 
 def live_batch(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CAP) -> DataFrame:
@@ -154,18 +141,12 @@ def live_batch_against_store(
     )
 
 
-def _in_range(created: Column, r: BackfillRange) -> Column:
-    day = utc_date_of_epoch(created)
-    return (day >= F.to_date(F.lit(r.start))) & (day <= F.to_date(F.lit(r.end)))
-
-
 def _daily_top(posts: DataFrame, r: BackfillRange, id_col: str, tie_on_text: bool = True) -> DataFrame:
     """Score floor, range and author filters, then the day's top ``k``.
     Archive ids can repeat with other contents, so their ties are broken on
     the content too; landed post ids are unique and need no text."""
-    kept = posts.where(
-        F.col("author").isNotNull() & (F.col("score") > r.min_score) & _in_range(F.col("created_utc"), r)
-    ).withColumn("_day", utc_date_of_epoch(F.col("created_utc")))
+    kept = filter_min_score(filter_time_range(posts.where(F.col("author").isNotNull()), r.start, r.end), r.min_score)
+    kept = kept.withColumn("_day", utc_date_of_epoch(F.col("created_utc")))
     order = [
         F.col("score").desc(),
         F.col("created_utc").asc(),
@@ -176,11 +157,13 @@ def _daily_top(posts: DataFrame, r: BackfillRange, id_col: str, tie_on_text: boo
     return keep_first(kept, ["_day"], order, r.k).drop("_day")
 
 
-def _backfill_keyed(top: DataFrame, r: BackfillRange, id_col: str) -> DataFrame:
+def _backfillproject_posts(top: DataFrame, r: BackfillRange, id_col: str) -> DataFrame:
     top = top.withColumn("_score", F.col("score")).withColumn("_created", F.col("created_utc")).withColumn(
         "_id", F.col(id_col)
     )
-    keyed = _keyed(top, "author", "created_utc", F.lit(r.candidate), backfill_text(F.col("title"), F.col("selftext")))
+    keyed = project_posts(
+        tag_candidate(top, r.candidate), "author", "created_utc", F.col("candidate"), backfill_text(F.col("title"), F.col("selftext"))
+    )
     one = keep_first(keyed, ["pk"], [F.col("_score").desc(), F.col("_created").asc(), F.col("_id").asc()])
     return one.drop("_score", "_created", "_id")
 
@@ -194,7 +177,7 @@ def backfill_posts(responses: DataFrame, r: BackfillRange) -> DataFrame:
 
 def backfill_batch(responses: DataFrame, r: BackfillRange) -> DataFrame:
     """One unscored row per key from the saved responses."""
-    return _backfill_keyed(_daily_top(backfill_posts(responses, r), r, "id"), r, "id")
+    return _backfillproject_posts(_daily_top(backfill_posts(responses, r), r, "id"), r, "id")
 
 
 def ingest_backfill(
@@ -215,7 +198,7 @@ def landed_backfill_batch(raw_posts: DataFrame, watchlist_row: DataFrame, r: Bac
     top = _daily_top(matching, r, "post_id", tie_on_text=False)
     days = (dt.date.fromisoformat(r.end) - dt.date.fromisoformat(r.start)).days + 1
     top = top.join(landing_texts(raw_posts, top, r.k * days), ["post_id", "fetched_at"])
-    return _backfill_keyed(top, r, "post_id")
+    return _backfillproject_posts(top, r, "post_id")
 
 
 def backfill_from_landed_posts(
