@@ -20,6 +20,11 @@ _TRAILING_PUNCT = r"\p{Punct}+(?=" + _WS + r"|\z)"
 REMOVED_MARKERS = ("[removed]", "[deleted]")
 
 
+def lowercase_text(text: Column) -> Column:
+    """Lower case for scoring and matching; stored texts keep their case."""
+    return F.lower(text)
+
+
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of ``text`` as an array; null for a null text.
 
@@ -31,7 +36,7 @@ def tokens(text: Column) -> Column:
     before splitting, which gives the same pieces as stripping each piece
     and avoids a regular expression per token.
     """
-    stripped = F.regexp_replace(F.regexp_replace(F.lower(text), _LEADING_PUNCT, ""), _TRAILING_PUNCT, "")
+    stripped = F.regexp_replace(F.regexp_replace(lowercase_text(text), _LEADING_PUNCT, ""), _TRAILING_PUNCT, "")
     return F.filter(F.split(stripped, _WHITESPACE_RUN), lambda p: p != F.lit(""))
 
 
