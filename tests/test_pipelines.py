@@ -263,3 +263,19 @@ def test_declared_schema_refuses_files_that_do_not_fit(spark, scratch):
     fine = f"{scratch}/raw_ok.parquet"
     good.write.parquet(fine)
     assert src.scan_raw_posts(spark, fine).count() == 1
+
+
+def test_csv_watchlist_and_sample(spark, scratch):
+    from stancewatch.sources import tables as src
+
+    # Made-up workbook exports for the test.
+    wl_path = f"{scratch}/watchlist.csv"
+    with open(wl_path, "w", encoding="utf-8") as f:
+        f.write("query_rank,candidate,query\n0,Renée Oakhurst ,renée\n1,A,\"Two Terms\"\n2,B,\n")
+    sample_path = f"{scratch}/sample.csv"
+    with open(sample_path, "w", encoding="utf-8") as f:
+        f.write('row_id,text,correct_sentiment\n1,"line one\nline ""two""",Positive\n2,plain,\n')
+    wl = {r.query_rank: (r.candidate, r.query, r.terms) for r in src.load_watchlist(spark, wl_path, "csv").collect()}
+    assert wl == {0: ("Renée Oakhurst ", "renée", ["renée"]), 1: ("A", "Two Terms", ["two", "terms"]), 2: ("B", None, None)}
+    sample = {r.row_id: (r.text, r.correct_sentiment) for r in src.load_labeled_sample(spark, sample_path, "csv").collect()}
+    assert sample == {1: ('line one\nline "two"', "Positive"), 2: ("plain", None)}
