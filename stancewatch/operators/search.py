@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stancewatch.functions.text import normalized, tokens
 from stancewatch.functions.time import utc_date_of_epoch
 from stancewatch.operators.common import global_position, keep_first
-from stancewatch.session import BROADCAST_ROW_LIMIT, broadcast_if_small, spread_if_narrow
+from stancewatch.session import broadcast_if_small, spread_if_narrow
 
 LIVE_CAP = 250
 BACKFILL_CAP = 100
@@ -70,7 +70,7 @@ def landing_texts(raw_posts: DataFrame, landings: DataFrame, max_rows: int) -> D
     cap per group times the number of groups), so the broadcast decision
     needs no extra pass over the pipeline that produced it."""
     keys = landings.select("post_id", "fetched_at").distinct()
-    if max_rows <= BROADCAST_ROW_LIMIT:
+    if max_rows <= 200_000:
         keys = F.broadcast(keys)
     picked = raw_posts.join(keys, ["post_id", "fetched_at"], "left_semi")
     return picked.select("post_id", "fetched_at", "title", "selftext").dropDuplicates(["post_id", "fetched_at"])

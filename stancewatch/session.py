@@ -8,10 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have before it is hinted for broadcast.  The
-# hinted tables (watchlist terms, lexicon, modifiers, per-day key lists) are
-# small by design; anything above the bound is left to Catalyst and AQE.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest size that a side may have to be hinted for broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -51,14 +49,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only when its row count is proven small.
+def measured_bytes(df: DataFrame) -> int:
+    """The size of ``df`` from its own values: texts and binaries by their
+    bytes, lists and nested values by their JSON form, all else by 8 bytes."""
+    size = F.lit(8)
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("array", "map", "struct"):
+            column = F.to_json(F.struct(column))
+        elif field.dataType.typeName() not in ("string", "binary"):
+            size += 8
+            continue
+        size += 16 + F.coalesce(F.octet_length(column), F.lit(0))
+    return df.agg(F.sum(size.cast("long"))).first()[0] or 0
 
-    The count runs on the (already reduced) side; past the bound the join is
-    left to Catalyst, which plans a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when its measured size is within ``limit``
+    bytes; a larger side is left to Catalyst, which plans a shuffle join."""
+    return F.broadcast(df) if measured_bytes(df) <= limit else df
 
 
 def spread_if_narrow(df: DataFrame) -> DataFrame:
@@ -73,10 +82,10 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def small_lookup(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_lookup(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize a small derived lookup table once (a reliable checkpoint in
-    the shared folder) and hint it for broadcast when its row count is within
-    ``limit``.  Joining it several times then re-reads a few stored rows
+    the shared folder) and hint it for broadcast when its measured size is within
+    ``limit`` bytes.  Joining it several times then re-reads a few stored rows
     instead of recomputing the aggregation that produced it."""
     checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
