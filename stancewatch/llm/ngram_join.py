@@ -30,7 +30,7 @@ from stancewatch.session import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
-BITMAP_WORDS = 16
+BITMAP_WORDS = 32
 # An n-gram counts as frequent if one batch holds it this often.  Which ones
 # are frequent only changes the order, never the result.
 FREQUENT_IN_BATCH = 4
@@ -90,7 +90,7 @@ def frequent_shingles(docs: DataFrame, words: int = WORDS) -> pd.DataFrame:
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, digest and leading n-grams of every document's set."""
+    """Size, digest, leading n-grams and bitmap of every document's set."""
     often = frequent_shingles(docs, words).gram.to_numpy(np.int64)
     order = np.argsort(often)
     shared = docs.sparkSession.sparkContext.broadcast((often[order], order))
@@ -125,32 +125,26 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array([len(own) for own in sets], pa.int64()),
                     pa.array(digests, pa.binary()),
                     lists,
+                    pa.array([bitmap(own) for own in sets], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "digest", "leading"],
+                names=["doc_id", "n_shingles", "digest", "leading", "bits"],
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, leading array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, leading array<long>, bits array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The whole sets, with their bitmaps, of the documents in ``wanted``."""
+    """The whole sets (doc, grams) of the documents in ``wanted`` (doc)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _texts(batch, words)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(own) for own in sets], pa.int64()),
-                    pa.array([bitmap(own) for own in sets], pa.list_(pa.int64())),
-                    pa.array(sets, pa.list_(pa.int64())),
-                ],
-                names=["doc", "size", "bits", "grams"],
-            )
+            sets = pa.array(_texts(batch, words), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), sets], names=["doc", "grams"])
 
-    chosen = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
-    return chosen.mapInArrow(run, "doc long, size long, bits array<long>, grams array<long>")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    chosen = texts.join(broadcast_if_small(wanted.distinct()), "doc", "left_semi")
+    return materialize(chosen.mapInArrow(run, "doc long, grams array<long>"))
 
 
 def _fits(a: Column, b: Column, percent: int) -> Column:
@@ -158,22 +152,27 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough."""
-    thin = sets.select("doc", "size", "bits")
-    left = thin.select(F.col("doc").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"))
-    right = thin.select(F.col("doc").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"))
+
+    def side(name: str) -> DataFrame:
+        return known.select(
+            F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}")
+        )
+
     differing = F.aggregate(
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
     )
     total = F.col("size_a") + F.col("size_b")
     # Each differing bit stems from an n-gram that only one of the sets has.
-    promising = (
-        pairs.join(left, "a")
-        .join(right, "b")
+    promising = materialize(
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
         .where((100 + percent) * (total - differing) >= 2 * percent * total)
         .select("a", "b", total.alias("total"))
     )
+    wanted = promising.select(F.col("a").alias("doc")).unionAll(promising.select("b"))
+    sets = _sets(docs, wanted, words)
 
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -188,28 +187,48 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _candidates(tile: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each document of a tile, the later ones that its bitmap allows as
+    partners and that are neither connected with it nor left to another tile."""
+    labels, block, sizes = (tile[c].to_numpy() for c in ("label", "block", "size"))
+    bits, blocks = np.stack(tile.bits.to_list()), tile.block.nunique()
+    for i in range(len(tile)):
+        other = (labels != labels[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+        other[: i + 1] = False
+        if blocks > 1:
+            other &= block != block[i]
+        at = np.flatnonzero(other)
+        total = sizes[at] + sizes[i]
+        differing = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        yield i, at[(100 + percent) * (total - differing) >= 2 * percent * total]
+
+
+def _promising(percent: int):
+    """The documents of a tile that have such a partner."""
+
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.drop_duplicates("doc").reset_index(drop=True)
+        chosen = np.zeros(len(tile), bool)
+        for i, partners in _candidates(tile, percent):
+            chosen[partners] = True
+            chosen[i] |= len(partners) > 0
+        return tile[chosen]
+
+    return run
+
+
 def _connect(percent: int):
     """Links that connect the documents of one tile as far as they are similar."""
 
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates("doc")
-        docs, labels, block = (tile[c].to_numpy().copy() for c in ("doc", "label", "block"))
-        sets, sizes = tile.grams.to_list(), tile["size"].to_numpy()
-        bits = np.stack(tile.bits.to_list())
-        links, blocks = [], len(set(block))
-        for i in range(len(docs)):
-            other = (labels != labels[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-            other[: i + 1] = False
-            if blocks > 1:
-                other &= block != block[i]
-            at = np.flatnonzero(other)
-            total = sizes[at] + sizes[i]
-            differing = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            near = (100 + percent) * (total - differing) >= 2 * percent * total
-            for j, both in zip(at[near], total[near]):
+        tile = tile.drop_duplicates("doc").reset_index(drop=True)
+        docs, sizes, sets = tile.doc.to_numpy(), tile["size"].to_numpy(), tile.grams.to_list()
+        labels, links = tile.label.to_numpy().copy(), []
+        for i, partners in _candidates(tile, percent):
+            for j in partners:
                 if labels[j] != labels[i]:
                     shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if (100 + percent) * shared >= percent * both:
+                    if (100 + percent) * shared >= percent * (sizes[i] + sizes[j]):
                         links.append((docs[i], docs[j]))
                         labels[labels == labels[j]] = labels[i]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
@@ -253,8 +272,11 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .select(F.col("head.doc").alias("a"), F.col("doc").alias("b"))
         .distinct()
     )
-    sets = materialize(_sets(docs, tiles.select(F.col("doc").alias("doc_id")).distinct(), words))
-    links = materialize(_linked(pairs, sets, percent))
+    met_docs = broadcast_if_small(tiles.select("doc").distinct())
+    known = materialize(
+        signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits").join(met_docs, "doc", "left_semi")
+    )
+    links = materialize(_linked(docs, pairs, known, words, percent))
     labels = connected_components(links, "a", "b")
 
     rest = (
@@ -280,10 +302,14 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     meets = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))
     )
-    more = (
+    members = (
         rest.join(open_tiles, ["gram", "band"])
         .select("gram", "band", "doc", "label", own.alias("block"), F.explode(meets).alias("at"))
-        .join(sets, "doc")
+        .join(known, "doc")
+    )
+    members = materialize(members.groupBy("gram", "band", "at").applyInPandas(_promising(percent), members.schema))
+    more = (
+        members.join(_sets(docs, members.select("doc"), words), "doc")
         .groupBy("gram", "band", "at")
         .applyInPandas(_connect(percent), "a long, b long")
     )

@@ -7,9 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancewatch.llm import bpe, mixing, ngram_join, quality
+from stancewatch.llm import (
+    bpe,
+    chat,
+    embedding_dedup,
+    licenses,
+    mixing,
+    ngram_join,
+    quality,
+    token_counts,
+    top_k,
+    url_filter,
+)
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +67,54 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles overlap by 80 %."""
     return ngram_join.jaccard_join(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    vectors = top_k.quantize(_table(spark, tables_dir, "embeddings"))
+    return top_k.top_k(vectors.where("id % 20 = 0"), vectors)
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is allowed by rules or, without one, by its host's links."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of conversations, read back from their formatted text, and of what
+    a model would learn from."""
+    formatted = chat.format_conversations(turns)
+    learned = F.array_join(
+        F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescape(s["text"])), ""
+    )
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return (
+        formatted.withColumn("turns", chat.read_turns(F.col("formatted")))
+        .withColumn("learned", learned)
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(said, 256).alias("turns_sha256"),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            "valid",
+        )
+    )
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), vocabulary).select("doc_id", "n_tokens")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that documents name or hold."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"), licenses.templates(spark))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return embedding_dedup.near_copies(_table(spark, tables_dir, "embeddings"))
