@@ -49,7 +49,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space with the word after it.  No match of SPLIT reaches from one such
 # word into the next, so words can be encoded apart from each other.
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-BLOCK_BYTES = 24_000_000
+BLOCK_CHARS = 12_000_000
 # Distinct words that a task remembers; beyond it, a word may be encoded again.
 MEMO_WORDS = 1_000_000
 
@@ -78,7 +78,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             text = text or ""
-            if texts and size + len(text) > BLOCK_BYTES:
+            if texts and size + len(text) > BLOCK_CHARS:
                 yield keys, texts
                 keys, texts, size = [], [], 0
             keys.append(key)
@@ -93,10 +93,8 @@ def _pack(buckets: int, schema: pa.Schema):
         numbers = count()
         for keys, texts in _blocks(batches):
             slots: dict[str, int] = defaultdict(count().__next__)
-            found = [WORDS.findall(text) for text in texts]
-            sequence = np.fromiter(
-                (slots[word] for words in found for word in words), np.uint32
-            )
+            found = [np.fromiter(map(slots.__getitem__, WORDS.findall(text)), np.uint32) for text in texts]
+            sequence = np.concatenate(found)
             words = [word.encode() for word in slots]
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
             block = TaskContext.get().partitionId() << 32 | next(numbers)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +49,9 @@ def inflate(data: bytes, dtype: str) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of each range, one range after another."""
     ends = np.cumsum(lengths)
-    shift = np.repeat(starts - (ends - lengths), lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + shift
+    numbers = np.repeat((starts - (ends - lengths)).astype(np.int32), lengths)
+    numbers += np.arange(len(numbers), dtype=np.int32)
+    return numbers
 
 
 def connected_components(
@@ -94,7 +93,3 @@ def connected_components(
     stars = edges.groupBy("u").agg(F.min("v").alias("component"))
     roots = stars.select(F.col("component").alias("u"), "component").distinct()
     return stars.unionAll(roots).select(F.col("u").alias("node"), "component")
-
-
-def partitions_for(rows: int, each: int) -> int:
-    return max(1, math.ceil(rows / each))

@@ -5,8 +5,8 @@ Every link is found, whatever the corpus looks like:
 * Equal sets form a class, and one document stands for it.
 * A document's n-grams are put in one order for the whole corpus, the most
   frequent last.  Two sets with similarity t share one of their first
-  ``n - ceil(t * n) + 1`` n-grams, so only documents that meet there, and whose
-  sizes lie in neighbouring bands, share a tile.
+  ``n - ceil(t * n) + 1`` n-grams, so only documents that meet there share a tile.
+  Large tiles are divided by bands of size, as similar sets have similar sizes.
 * In a tile every document is compared with the first one.  A hashed bitmap
   bounds the overlap from above; what it lets pass is intersected exactly.
 * Tiles whose documents this leaves unconnected are compared in full.  Larger
@@ -187,51 +187,53 @@ def _linked(docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, per
     )
 
 
-def _candidates(tile: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each document of a tile, the later ones that its bitmap allows as
-    partners and that are neither connected with it nor left to another tile."""
-    labels, block, sizes = (tile[c].to_numpy() for c in ("label", "block", "size"))
-    bits, blocks = np.stack(tile.bits.to_list()), tile.block.nunique()
-    for i in range(len(tile)):
-        other = (labels != labels[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-        other[: i + 1] = False
-        if blocks > 1:
-            other &= block != block[i]
-        at = np.flatnonzero(other)
-        total = sizes[at] + sizes[i]
-        differing = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        yield i, at[(100 + percent) * (total - differing) >= 2 * percent * total]
+def _partners(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of a tile that bitmaps and sizes allow to be similar and
+    that are neither connected nor left to another part of the tile."""
+    labels, block, sizes = (tile.column(c).to_numpy() for c in ("label", "block", "size"))
+    bits = tile.column("bits").combine_chunks().flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+    apart = len(tile) > 1 and block.min() != block.max()
+    rows, found = max(1, 2_000_000 // bits.size), []
+    for start in range(0, len(tile), rows):
+        own = slice(start, start + rows)
+        total = sizes[own, None] + sizes
+        differing = np.bitwise_count(bits[own, None] ^ bits).sum(axis=2, dtype=np.int64)
+        fits = (100 + percent) * (total - differing) >= 2 * percent * total
+        fits &= 100 * np.minimum(sizes[own, None], sizes) >= percent * np.maximum(sizes[own, None], sizes)
+        fits &= labels[own, None] != labels
+        if apart:
+            fits &= block[own, None] != block
+        a, b = np.nonzero(fits)
+        found.append((a + start, b))
+    a, b = (np.concatenate(side) for side in zip(*found))
+    return a[a < b], b[a < b]
 
 
 def _promising(percent: int):
-    """The documents of a tile that have such a partner."""
+    """The rows of a tile that have such a partner."""
 
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates("doc").reset_index(drop=True)
-        chosen = np.zeros(len(tile), bool)
-        for i, partners in _candidates(tile, percent):
-            chosen[partners] = True
-            chosen[i] |= len(partners) > 0
-        return tile[chosen]
+    def run(tile: pa.Table) -> pa.Table:
+        return tile.take(np.unique(np.concatenate(_partners(tile, percent))))
 
     return run
 
 
 def _connect(percent: int):
     """Links that connect the documents of one tile as far as they are similar."""
-
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates("doc").reset_index(drop=True)
-        docs, sizes, sets = tile.doc.to_numpy(), tile["size"].to_numpy(), tile.grams.to_list()
-        labels, links = tile.label.to_numpy().copy(), []
-        for i, partners in _candidates(tile, percent):
-            for j in partners:
-                if labels[j] != labels[i]:
-                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if (100 + percent) * shared >= percent * (sizes[i] + sizes[j]):
-                        links.append((docs[i], docs[j]))
-                        labels[labels == labels[j]] = labels[i]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(tile: pa.Table) -> pa.Table:
+        docs, sizes = tile.column("doc").to_numpy(), tile.column("size").to_numpy()
+        sets = [row.values.to_numpy() for row in tile.column("grams")]
+        labels, links = tile.column("label").to_numpy().copy(), []
+        for i, j in zip(*_partners(tile, percent)):
+            if labels[j] != labels[i]:
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if (100 + percent) * shared >= percent * (sizes[i] + sizes[j]):
+                    links.append((docs[i], docs[j]))
+                    labels[labels == labels[j]] = labels[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
 
     return run
 
@@ -257,35 +259,40 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .join(broadcast_if_small(copies), "doc_id", "left_anti")
         .select(F.explode("leading").alias("gram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     )
-    met = entries.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    met = met.where("low < high").select("gram")
+    met = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high"))
+    met = materialize(met.where("low < high"))
     band = F.floor(F.log(F.col("size")) / F.log(F.lit(BAND * 100 / percent)))
+    bands = F.when(F.col("n") > TILE_DOCS, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
     tiles = materialize(
-        entries.join(broadcast_if_small(met), "gram")
-        .select("gram", "doc", "size", F.explode(F.array(band, band + 1)).alias("band"))
+        entries.join(broadcast_if_small(met.where("n > 2").select("gram", "n")), "gram")
+        .select("gram", "doc", "size", F.explode(bands).alias("band"))
     )
     heads = tiles.groupBy("gram", "band").agg(F.min_by(F.struct("doc", "size"), "doc").alias("head"))
+    heads = broadcast_if_small(materialize(heads))
     pairs = materialize(
         tiles.join(heads, ["gram", "band"])
         .where(F.col("head.doc") < F.col("doc"))
         .where(_fits(F.col("head.size"), F.col("size"), percent))
         .select(F.col("head.doc").alias("a"), F.col("doc").alias("b"))
+        .unionAll(met.where("n = 2").select("low", "high"))
         .distinct()
     )
-    met_docs = broadcast_if_small(tiles.select("doc").distinct())
+    met_docs = broadcast_if_small(
+        tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct()
+    )
     known = materialize(
         signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits").join(met_docs, "doc", "left_semi")
     )
     links = materialize(_linked(docs, pairs, known, words, percent))
-    labels = connected_components(links, "a", "b")
+    labels = materialize(connected_components(links, "a", "b"))
 
     rest = (
         tiles.join(heads, ["gram", "band"])
         .where(F.col("head.doc") < F.col("doc"))
-        .join(labels.withColumnRenamed("node", "doc"), "doc", "left")
+        .join(broadcast_if_small(labels.withColumnRenamed("node", "doc")), "doc", "left")
         .select("gram", "band", "doc", F.coalesce("component", "doc").alias("label"))
     )
-    open_tiles = (
+    open_tiles = materialize(
         rest.groupBy("gram", "band")
         .agg(
             F.min("label").alias("low"),
@@ -303,15 +310,15 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))
     )
     members = (
-        rest.join(open_tiles, ["gram", "band"])
+        rest.join(broadcast_if_small(open_tiles), ["gram", "band"])
         .select("gram", "band", "doc", "label", own.alias("block"), F.explode(meets).alias("at"))
         .join(known, "doc")
     )
-    members = materialize(members.groupBy("gram", "band", "at").applyInPandas(_promising(percent), members.schema))
+    members = materialize(members.groupBy("gram", "band", "at").applyInArrow(_promising(percent), members.schema))
     more = (
         members.join(_sets(docs, members.select("doc"), words), "doc")
         .groupBy("gram", "band", "at")
-        .applyInPandas(_connect(percent), "a long, b long")
+        .applyInArrow(_connect(percent), "a long, b long")
     )
     components = connected_components(links.unionAll(more), "a", "b")
     return standing.join(components, F.col("first") == F.col("node"), "left").select(
