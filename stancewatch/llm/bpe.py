@@ -25,7 +25,6 @@ import pyarrow as pa
 import tiktoken
 import xxhash
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +34,6 @@ from stancewatch.llm.common import (
     bounded_batches,
     deflate,
     inflate,
-    materialize,
     ranges,
     shuffle_partitions,
 )
@@ -49,7 +47,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space with the word after it.  No match of SPLIT reaches from one such
 # word into the next, so words can be encoded apart from each other.
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 # Distinct words that a task remembers; beyond it, a word may be encoded again.
 MEMO_WORDS = 1_000_000
 
@@ -90,14 +88,15 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]
 
 def _pack(buckets: int, schema: pa.Schema):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count()
         for keys, texts in _blocks(batches):
             slots: dict[str, int] = defaultdict(count().__next__)
             found = [np.fromiter(map(slots.__getitem__, WORDS.findall(text)), np.uint32) for text in texts]
             sequence = np.concatenate(found)
             words = [word.encode() for word in slots]
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-            block = TaskContext.get().partitionId() << 32 | next(numbers)
+            digest = xxhash.xxh64(sequence.tobytes())
+            digest.update(hashes.tobytes())
+            block = digest.intdigest() >> 1
             rows = [
                 {
                     "block": block,
@@ -158,6 +157,8 @@ def _assemble(schema: pa.Schema):
         rows = table.to_pylist()
         texts = [row for row in rows if row["bucket"] < 0]
         words = [row for row in rows if row["bucket"] >= 0]
+        if bool(words) != any(sum(row["lengths"]) for row in texts):
+            raise RuntimeError("the documents were not read the same way twice")
         slots = [inflate(row["slots"], "u4") for row in words]
         sizes = [inflate(row["sizes"], "u4").astype(np.int64) for row in words]
         ids = [inflate(row["data"], "u4").astype(np.int32) for row in words]
@@ -187,6 +188,10 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     Returns one row (``key``, token_ids array<int>) for each row of ``docs``.
     A null or empty text has no tokens.  Other columns play no part, and keys
     may repeat or be null.  Strings of special tokens are ordinary text.
+
+    ``docs`` is read twice, once for its words and once for their order, which
+    costs less than storing the order twice.  It has to give its rows in the same
+    order both times, as files do; a difference makes the job fail.
     """
     spark = docs.sparkSession
     kind = docs.schema[key].dataType
@@ -203,11 +208,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     )
     arrow = to_arrow_schema(packed_type)
     buckets = shuffle_partitions(spark)
-    packed = materialize(
-        bounded_batches(docs)
-        .select(F.col(key), F.col(text))
-        .mapInArrow(_pack(buckets, arrow), packed_type)
-    )
+    packed = bounded_batches(docs).select(F.col(key), F.col(text)).mapInArrow(_pack(buckets, arrow), packed_type)
     words = (
         packed.where("bucket >= 0")
         .repartition(buckets, "bucket")

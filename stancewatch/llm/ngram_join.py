@@ -9,9 +9,11 @@ Every link is found, whatever the corpus looks like:
   Large tiles are divided by bands of size, as similar sets have similar sizes.
 * In a tile every document is compared with the first one.  A hashed bitmap
   bounds the overlap from above; what it lets pass is intersected exactly.
-* Tiles whose documents this leaves unconnected are compared in full.  Larger
-  tiles are split into blocks, and documents that are connected already are
-  not compared again, so large groups of near copies cost one pass.
+* In tiles that this leaves unconnected, the bitmaps of all documents are
+  compared, block by block.  First only as many of the promising pairs are
+  intersected as would connect them; where one of these fails, all the others.
+  Documents that are connected already are not compared again, so a large group
+  of near copies costs few intersections.
 """
 
 from __future__ import annotations
@@ -209,31 +211,22 @@ def _partners(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return a[a < b], b[a < b]
 
 
-def _promising(percent: int):
-    """The rows of a tile that have such a partner."""
+def _pairs(percent: int, forest: bool):
+    """Such pairs of a tile: all, or as few as connect the same documents."""
 
     def run(tile: pa.Table) -> pa.Table:
-        return tile.take(np.unique(np.concatenate(_partners(tile, percent))))
-
-    return run
-
-
-def _connect(percent: int):
-    """Links that connect the documents of one tile as far as they are similar."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def run(tile: pa.Table) -> pa.Table:
-        docs, sizes = tile.column("doc").to_numpy(), tile.column("size").to_numpy()
-        sets = [row.values.to_numpy() for row in tile.column("grams")]
-        labels, links = tile.column("label").to_numpy().copy(), []
-        for i, j in zip(*_partners(tile, percent)):
-            if labels[j] != labels[i]:
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if (100 + percent) * shared >= percent * (sizes[i] + sizes[j]):
-                    links.append((docs[i], docs[j]))
+        docs, labels = tile.column("doc").to_numpy(), tile.column("label").to_numpy().copy()
+        a, b = _partners(tile, percent)
+        if forest:
+            kept = []
+            for k, (i, j) in enumerate(zip(a, b)):
+                if labels[i] != labels[j]:
                     labels[labels == labels[j]] = labels[i]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+                    kept.append(k)
+            a, b = a[kept], b[kept]
+        low, high = np.minimum(docs[a], docs[b]), np.maximum(docs[a], docs[b])
+        tiles = tile.select(["gram", "band", "at"]).take(np.zeros(len(a), np.int64))
+        return tiles.append_column("a", pa.array(low)).append_column("b", pa.array(high))
 
     return run
 
@@ -307,20 +300,35 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     )
     own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     meets = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other),
     )
     members = (
         rest.join(broadcast_if_small(open_tiles), ["gram", "band"])
         .select("gram", "band", "doc", "label", own.alias("block"), F.explode(meets).alias("at"))
         .join(known, "doc")
     )
-    members = materialize(members.groupBy("gram", "band", "at").applyInArrow(_promising(percent), members.schema))
-    more = (
-        members.join(_sets(docs, members.select("doc"), words), "doc")
-        .groupBy("gram", "band", "at")
-        .applyInArrow(_connect(percent), "a long, b long")
+    members = materialize(members)
+    tile = ["gram", "band", "at"]
+    schema = "gram long, band long, at long, a long, b long"
+    tried = materialize(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
+    more = materialize(_linked(docs, tried.select("a", "b").distinct(), known, words, percent))
+    links = links.unionAll(more)
+    labels = materialize(connected_components(links, "a", "b")).withColumnRenamed("node", "doc")
+
+    # Where a promising pair was none, all others of its tile count.
+    doubtful = tried.join(broadcast_if_small(more), ["a", "b"], "left_anti").select(tile).distinct()
+    others = (
+        members.drop("label")
+        .join(broadcast_if_small(doubtful), tile, "left_semi")
+        .join(broadcast_if_small(labels), "doc", "left")
+        .withColumn("label", F.coalesce("component", "doc"))
+        .groupBy(tile)
+        .applyInArrow(_pairs(percent, forest=False), schema)
     )
-    components = connected_components(links.unionAll(more), "a", "b")
+    untried = materialize(others.select("a", "b").distinct())
+    links = links.unionAll(_linked(docs, untried, known, words, percent))
+    components = connected_components(links, "a", "b")
     return standing.join(components, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )
