@@ -118,12 +118,12 @@ def _lexicons(spark: SparkSession, tables_dir: str) -> ingest.Lexicons:
     )
 
 
-def _store(spark: SparkSession, tables_dir: str) -> PostStore:
+def _store(spark: SparkSession, tables_dir: str, path: str | None = None) -> PostStore:
     """A writable store for this run that extends the stored posts without
     copying them: the table in ``tables_dir`` is read as a snapshot and new
-    rows go to a fresh folder under the checkpoint folder."""
+    rows go to ``path``, by default a fresh folder under the checkpoint folder."""
     use_utc(spark)
-    return PostStore(spark, work_dir(spark, "post-store"), snapshots=(_table(tables_dir, "posts"),))
+    return PostStore(spark, path or work_dir(spark, "post-store"), snapshots=(_table(tables_dir, "posts"),))
 
 
 def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +199,9 @@ def post_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts_ops.validate_raw_posts(_raw(spark, tables_dir))
+    quarantine = work_dir(spark, "quarantined-posts")
+    posts_ops.validate_raw_posts(_raw(spark, tables_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,14 +354,14 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFram
 def ingest_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     batch = ingest.ingest_live(_raw(spark, tables_dir), _watchlist(spark, tables_dir), _lexicons(spark, tables_dir), store)
-    return store.insert_if_absent(batch)
+    return store.append(batch)
 
 
 def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     r = _backfill_range(spark, tables_dir)
     batch = ingest.ingest_backfill(_responses(spark, tables_dir), r, _lexicons(spark, tables_dir), store)
-    return store.insert_if_absent(batch)
+    return store.append(batch)
 
 
 def backfill_from_landed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,7 +370,7 @@ def backfill_from_landed_posts(spark: SparkSession, tables_dir: str) -> DataFram
     r = _backfill_range(spark, tables_dir)
     row = wl.where(F.col("query_rank") == 0)
     batch = ingest.backfill_from_landed_posts(_raw(spark, tables_dir), row, r, _lexicons(spark, tables_dir), store)
-    return store.insert_if_absent(batch)
+    return store.append(batch)
 
 
 def live_batch_against_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,10 +380,12 @@ def live_batch_against_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def recurring_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir)
-    serving = ServingTable(spark, work_dir(spark, "serving"))
-    sums = VersionedTable(spark, work_dir(spark, "day-sums"))
+def recurring_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest and republish.  Runs that name the same ``state_dir`` extend one
+    store and one serving table; by default each run starts afresh."""
+    state = state_dir or work_dir(spark, "refresh")
+    store = _store(spark, tables_dir, f"{state}/posts")
+    serving, sums = ServingTable(spark, f"{state}/summary"), VersionedTable(spark, f"{state}/day-sums")
     return refresh.recurring_refresh(
         _raw(spark, tables_dir), _watchlist(spark, tables_dir), _lexicons(spark, tables_dir), store, serving, sums
     )
@@ -439,17 +443,9 @@ def stream_backfill_responses(spark: SparkSession, tables_dir: str) -> DataFrame
     use_utc(spark)
     store = _store(spark, tables_dir)
     responses = feeds.read_saved_responses(spark, _table(tables_dir, "search_responses"))
-    _await(
-        feeds.stream_backfill(
-            responses,
-            _backfill_range(spark, tables_dir),
-            _lexicons(spark, tables_dir),
-            store,
-            work_dir(spark, "archive-staging"),
-            work_dir(spark, "stream-backfill-checkpoint"),
-        )
-    )
-    return store.appended()
+    r, staged = _backfill_range(spark, tables_dir), work_dir(spark, "archive-staging")
+    _await(feeds.stage_backfill(responses, r, staged, work_dir(spark, "stream-backfill-checkpoint")))
+    return feeds.store_staged(spark, staged, r, _lexicons(spark, tables_dir), store)
 
 
 def stream_first_landings(spark: SparkSession, tables_dir: str) -> DataFrame:

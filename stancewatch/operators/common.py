@@ -87,7 +87,10 @@ def stored_matches(table: DataFrame, batch: DataFrame, keys: list[str], null_saf
 def absent_from(batch: DataFrame, table: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
     """Rows of ``batch`` whose keys do not occur in ``table``: the insert-once
     test.  The few stored matches are found
-    with :func:`stored_matches` and broadcast into an anti join.  ``batch``
+    with :func:`stored_matches`, stored, and anti-joined.  ``batch``
     is read twice, so pass a materialized one."""
-    hits = F.broadcast(stored_matches(table.select(*keys), batch, keys, null_safe)).alias("_hits")
-    return batch.alias("_batch").join(hits, _key_match("_batch", "_hits", keys, null_safe), "left_anti")
+    from stancewatch.session import broadcast_if_small
+
+    found = stored_matches(table.select(*keys), batch, keys, null_safe).checkpoint(eager=True)
+    hits = broadcast_if_small(found).alias("_hits")
+    return batch.alias("_batch").join(hits, _key_match("_batch", "_hits", keys, null_safe), "left_anti").select(*batch.columns)

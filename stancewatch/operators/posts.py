@@ -16,7 +16,7 @@ from stancewatch.functions.time import (
     utc_date,
     utc_date_of_epoch,
 )
-from stancewatch.operators.search import latest_landing, match_keywords
+from stancewatch.operators.search import latest_matches
 
 LATE_AFTER_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -47,10 +47,9 @@ def validate_raw_posts(raw_posts: DataFrame) -> DataFrame:
 
 
 def keyed_matches(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Matching posts (latest landing with an author) with the store key
-    each would get per matched watchlist row."""
-    pairs = match_keywords(latest_landing(raw_posts), watchlist, carry=("author", "created_utc"))
-    return pairs.withColumn(
+    """Matching posts, as their latest landing with an author has them, with
+    the store key each would get per matched watchlist row."""
+    return latest_matches(raw_posts, watchlist).withColumn(
         "pk", post_key(F.col("author"), epoch_to_timestamp(F.col("created_utc")), F.col("candidate"))
     )
 

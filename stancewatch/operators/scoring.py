@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stancewatch.functions.text import count_char, tokens
-from stancewatch.session import broadcast_if_small, small_lookup, spread_if_narrow
+from stancewatch.session import broadcast_if_small, small_lookup
 
 # Rule constants of the VADER-style score.
 BOOST = Decimal("0.293")  # a booster adds, a dampener subtracts, this magnitude
@@ -79,7 +79,7 @@ def clean_modifiers(modifiers: DataFrame) -> DataFrame:
 def _token_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per token: position, token, its three previous tokens, and
     the text's first 'but' position and punctuation counts."""
-    prepared = spread_if_narrow(docs.select(id_col, text_col)).select(
+    prepared = docs.select(id_col, text_col).select(
         F.col(id_col).alias("_id"),
         tokens(F.col(text_col)).alias("_toks"),
         count_char(F.col(text_col), "!").alias("_excl"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stancewatch.functions.text import normalized, tokens
 from stancewatch.functions.time import utc_date_of_epoch
 from stancewatch.operators.common import global_position, keep_first
-from stancewatch.session import broadcast_if_small, spread_if_narrow
+from stancewatch.session import BROADCAST_BYTES, broadcast_if_small
 
 LIVE_CAP = 250
 BACKFILL_CAP = 100
@@ -38,28 +38,26 @@ def watchlist_terms(watchlist: DataFrame) -> DataFrame:
     )
 
 
-def post_terms(posts: DataFrame, id_col: str = "post_id", carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per landing and distinct token of its title and body, with
-    the (small) ``carry`` columns alongside."""
+def matching_landings(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Pairs of landing and watchlist row where that landing's title and body
+    hold all the query's terms: post_id, fetched_at, query_rank, candidate and
+    query.  Terms are looked up on the scan, so only hits are shuffled."""
     text = F.concat_ws(" ", F.col("title"), F.col("selftext"))
-    narrow = spread_if_narrow(posts.select(id_col, *carry, "title", "selftext"))
-    return narrow.select(id_col, *carry, F.explode(F.array_distinct(tokens(text))).alias("term"))
-
-
-def match_keywords(raw_posts: DataFrame, watchlist: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs of post and watchlist row where the post holds all the query's
-    terms; one row per distinct (post_id, query_rank) over all landings.
-    Repeated watchlist rows give separate rows.
-
-    ``carry`` names columns that are fixed per post in the input (one landing
-    per post) to keep in the output, so callers need not join the posts back.
-    """
     terms = broadcast_if_small(watchlist_terms(watchlist))
-    hits = post_terms(raw_posts, carry=carry).join(terms, "term")
-    found = hits.groupBy("post_id", *carry, "query_rank", "candidate", "query", "n_terms").agg(
-        F.countDistinct("term").alias("found")
+    held = raw_posts.select("post_id", "fetched_at", F.explode(F.array_distinct(tokens(text))).alias("term"))
+    found = (
+        held.join(terms, "term")
+        .groupBy("post_id", "fetched_at", "query_rank", "candidate", "query", "n_terms")
+        .agg(F.countDistinct("term").alias("found"))
     )
-    return found.where(F.col("found") == F.col("n_terms")).select("post_id", "query_rank", "candidate", "query", *carry)
+    return found.where(F.col("found") == F.col("n_terms")).drop("found", "n_terms")
+
+
+def match_keywords(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Pairs of post and watchlist row where one of the post's landings holds
+    all the query's terms; one row per distinct (post_id, query_rank).
+    Repeated watchlist rows give separate rows."""
+    return matching_landings(raw_posts, watchlist).select("post_id", "query_rank", "candidate", "query").distinct()
 
 
 def landing_texts(raw_posts: DataFrame, landings: DataFrame, max_rows: int) -> DataFrame:
@@ -70,7 +68,8 @@ def landing_texts(raw_posts: DataFrame, landings: DataFrame, max_rows: int) -> D
     cap per group times the number of groups), so the broadcast decision
     needs no extra pass over the pipeline that produced it."""
     keys = landings.select("post_id", "fetched_at").distinct()
-    if max_rows <= 200_000:
+    # Two numbers a row, with room for the row itself.
+    if max_rows * 64 <= BROADCAST_BYTES:
         keys = F.broadcast(keys)
     picked = raw_posts.join(keys, ["post_id", "fetched_at"], "left_semi")
     return picked.select("post_id", "fetched_at", "title", "selftext").dropDuplicates(["post_id", "fetched_at"])
@@ -83,6 +82,14 @@ def latest_landing(raw_posts: DataFrame) -> DataFrame:
     return keep_first(keyed, ["post_id"], [F.col("fetched_at").desc()])
 
 
+def latest_matches(raw_posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The pairs of :func:`match_keywords` with author, created_utc, score and
+    fetched_at of the post's latest landing that has an author.  Texts take part
+    in matching only and are not shuffled."""
+    latest = latest_landing(raw_posts.select("post_id", "author", "created_utc", "score", "fetched_at"))
+    return match_keywords(raw_posts, watchlist).join(latest, "post_id")
+
+
 def first_landing(raw_posts: DataFrame) -> DataFrame:
     """Each post's first landing (copies at that time are identical)."""
     return keep_first(raw_posts, ["post_id"], [F.col("fetched_at").asc()])
@@ -91,10 +98,8 @@ def first_landing(raw_posts: DataFrame) -> DataFrame:
 def latest_per_query(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CAP) -> DataFrame:
     """The newest ``n`` matching posts per watchlist row, newest first, as the
     live search returns them; ties on time go to the smaller post id."""
-    pairs = match_keywords(raw_posts, watchlist).select("post_id", "query_rank")
-    latest = latest_landing(raw_posts).select("post_id", "created_utc", "score")
     ranked = keep_first(
-        pairs.join(latest, "post_id"),
+        latest_matches(raw_posts, watchlist),
         ["query_rank"],
         [F.col("created_utc").desc(), F.col("post_id").asc()],
         n,

@@ -8,6 +8,7 @@ heaviest step.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stancewatch import schemas
 from stancewatch.functions.text import backfill_text, live_text, normalized
-from stancewatch.functions.time import utc_date_of_epoch
+from stancewatch.functions.time import SECONDS_PER_DAY, utc_date_of_epoch
 from stancewatch.operators.common import keep_first, stored_matches
 from stancewatch.operators.posts import filter_min_score, filter_time_range, project_posts, tag_candidate
 from stancewatch.operators.scoring import with_scores
@@ -25,12 +26,8 @@ from stancewatch.operators.search import (
     LIVE_CAP,
     distinct_archive_posts,
     landing_texts,
-    latest_landing,
-    match_keywords,
+    latest_matches,
 )
-
-# Per-post columns of a landing that matching carries along.
-LANDING_FIELDS = ("author", "created_utc", "score", "fetched_at")
 from stancewatch.session import checkpoint_dir
 from stancewatch.sources.store import PostStore, with_post_month
 from stancewatch.sources.tables import flatten_responses
@@ -90,12 +87,9 @@ def live_candidates(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CA
     with an author, paired with every watchlist row it matches, newest ``n``
     per watchlist row.
 
-    Matching carries the landing's small columns, the cap runs on those, and
-    texts are read back only for the capped rows (at most ``n`` per watchlist
-    row), so the landed posts are shuffled once."""
-    latest = latest_landing(raw_posts)
-    pairs = match_keywords(latest, watchlist, carry=LANDING_FIELDS)
-    capped = keep_first(pairs, ["query_rank"], [F.col("created_utc").desc(), F.col("post_id").asc()], n)
+    The cap runs on the small columns, and texts are read back only for the
+    capped rows (at most ``n`` per watchlist row)."""
+    capped = keep_first(latest_matches(raw_posts, watchlist), ["query_rank"], [F.col("created_utc").desc(), F.col("post_id").asc()], n)
     bound = n * watchlist.count()
     rows = capped.join(landing_texts(raw_posts, capped, bound), ["post_id", "fetched_at"])
     rows = rows.withColumn("_query_rank", F.col("query_rank")).withColumn("_post_id", F.col("post_id"))
@@ -157,7 +151,7 @@ def _daily_top(posts: DataFrame, r: BackfillRange, id_col: str, tie_on_text: boo
     return keep_first(kept, ["_day"], order, r.k).drop("_day")
 
 
-def _backfillproject_posts(top: DataFrame, r: BackfillRange, id_col: str) -> DataFrame:
+def _project_backfill(top: DataFrame, r: BackfillRange, id_col: str) -> DataFrame:
     top = top.withColumn("_score", F.col("score")).withColumn("_created", F.col("created_utc")).withColumn(
         "_id", F.col(id_col)
     )
@@ -177,7 +171,12 @@ def backfill_posts(responses: DataFrame, r: BackfillRange) -> DataFrame:
 
 def backfill_batch(responses: DataFrame, r: BackfillRange) -> DataFrame:
     """One unscored row per key from the saved responses."""
-    return _backfillproject_posts(_daily_top(backfill_posts(responses, r), r, "id"), r, "id")
+    return backfill_rows(backfill_posts(responses, r), r)
+
+
+def backfill_rows(posts: DataFrame, r: BackfillRange) -> DataFrame:
+    """One unscored row per key from distinct archive posts of the query."""
+    return _project_backfill(_daily_top(posts, r, "id"), r, "id")
 
 
 def ingest_backfill(
@@ -193,12 +192,13 @@ def landed_backfill_batch(raw_posts: DataFrame, watchlist_row: DataFrame, r: Bac
     """The backfill's rows built from landed posts instead of responses:
     latest landing per post, matching the watchlist row, the day's top ``k``;
     texts are read back for the kept rows only."""
-    latest = latest_landing(raw_posts)
-    matching = match_keywords(latest, watchlist_row, carry=LANDING_FIELDS).drop("query_rank", "candidate", "query")
+    first, last = (calendar.timegm(dt.date.fromisoformat(day).timetuple()) for day in (r.start, r.end))
+    raw_posts = raw_posts.where(F.col("created_utc").between(first, last + SECONDS_PER_DAY - 1))
+    matching = latest_matches(raw_posts, watchlist_row).drop("query_rank", "candidate", "query")
     top = _daily_top(matching, r, "post_id", tie_on_text=False)
     days = (dt.date.fromisoformat(r.end) - dt.date.fromisoformat(r.start)).days + 1
     top = top.join(landing_texts(raw_posts, top, r.k * days), ["post_id", "fetched_at"])
-    return _backfillproject_posts(top, r, "post_id")
+    return _project_backfill(top, r, "post_id")
 
 
 def backfill_from_landed_posts(

@@ -38,7 +38,9 @@ def refresh_day_sums(store: PostStore, sums: VersionedTable, touched_months: Dat
     if touched_months is None or sums.current_version() is None:
         return sums.write(day_sums(posts))
     months = broadcast_if_small(touched_months.select("post_month").distinct())
-    fresh = day_sums(posts.join(months, "post_month", "left_semi"))
+    # By the month of the post's own time: a stored month may be missing or wrong.
+    own_month = posts.withColumn("post_month", month_start(utc_date(F.col("timestamp"))))
+    fresh = day_sums(own_month.join(months, "post_month", "left_semi"))
     kept = (
         sums.read()
         .withColumn("post_month", month_start(F.col("date")))
@@ -69,7 +71,7 @@ def recurring_refresh(
     months the batch touches are recomputed."""
     checkpoint_dir(store.spark)
     batch = live_batch(raw_posts, watchlist).checkpoint(eager=True)
-    store.insert_if_absent(finish_batch(batch, lexicons, store))
+    store.append(finish_batch(batch, lexicons, store))
     if sums is None:
         served = publish_store_summary(store, serving)
     else:

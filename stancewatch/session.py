@@ -70,18 +70,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if measured_bytes(df) <= limit else df
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer
-    partitions than cores, before CPU-heavy per-row work such as tokenizing.
-
-    Large inputs already arrive in many splits and pass through untouched;
-    a few big files (or one row group) would otherwise leave the work to a
-    handful of tasks.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def small_lookup(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize a small derived lookup table once (a reliable checkpoint in
     the shared folder) and hint it for broadcast when its measured size is within

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancewatch.operators.approval import check_summary_keys
+from stancewatch.session import checkpoint_dir
 
 KEY_FILE = "_KEY"
 RUN_LOG = "_runs"
@@ -97,6 +98,8 @@ class ServingTable(VersionedTable):
         """Replace the served content with ``summary`` and return the rows
         now served.  Raises :class:`DuplicateKeys`, writing nothing, when a
         key repeats."""
+        checkpoint_dir(self.spark)
+        summary = summary.checkpoint(eager=True)
         if check_summary_keys(summary).limit(1).count():
             raise DuplicateKeys(f"summary repeats keys; {self.path} left unchanged")
         served = self.write(summary)

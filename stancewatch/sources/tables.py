@@ -49,7 +49,12 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:
+    """Read a table by its declared schema.  CSV files need a header, and their
+    columns are found by name in any order; a missing one fails."""
     check_schema(spark, path, schema, fmt)
+    if fmt == "csv":
+        texts = spark.read.options(**options).csv(path, header=True)
+        return texts.select(*(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in schema.fields))
     return spark.read.schema(schema).options(**options).format(fmt).load(path)
 
 
