@@ -81,7 +81,8 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def host_links(pages: DataFrame) -> DataFrame:
     """(source, target, n): links between different hosts in the pages' HTML, and
-    between each host and its parent domain, both ways."""
+    between each host and its parent domain, both ways.  Top-level domains such as
+    ``org`` connect nobody."""
     links = (
         pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("url"))
         .select("source", host_of(F.when(F.col("url").startswith("//"), F.concat(F.lit("http:"), "url")).otherwise(F.col("url"))).alias("target"))
@@ -89,8 +90,8 @@ def host_links(pages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     chain = _domains(F.col("host"))
-    steps = F.transform(F.sequence(F.lit(1), F.size(chain) - 1), lambda k: F.struct(F.get(chain, k - 1).alias("a"), F.get(chain, k).alias("b")))
-    parents = pages.select("host").distinct().where(F.size(chain) > 1).select(F.explode(steps).alias("s")).select("s.a", "s.b").distinct()
+    steps = F.transform(F.sequence(F.lit(1), F.size(chain) - 2), lambda k: F.struct(F.get(chain, k - 1).alias("a"), F.get(chain, k).alias("b")))
+    parents = pages.select("host").distinct().where(F.size(chain) > 2).select(F.explode(steps).alias("s")).select("s.a", "s.b").distinct()
     both = parents.select(F.col("a").alias("source"), F.col("b").alias("target")).unionAll(parents.select("b", "a"))
     return (
         links.unionAll(both.withColumn("n", F.lit(PARENT_LINKS).cast("long")))
