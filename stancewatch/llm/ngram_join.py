@@ -8,8 +8,9 @@ Every link is found, whatever the corpus looks like:
   ``n - ceil(t * n) + 1`` n-grams, so only documents that meet there share a tile.
   Large tiles are divided by bands of size, as similar sets have similar sizes.
 * In a tile every document is compared with the first one.  A hashed bitmap
-  bounds the overlap from above; what it lets pass is intersected exactly.
-* In tiles that this leaves unconnected, the bitmaps of all documents are
+  that grows with the set bounds the overlap from above; what it lets pass is
+  intersected exactly.
+* In tiles that this leaves unconnected, short bitmaps of all documents are
   compared, block by block.  First only as many of the promising pairs are
   intersected as would connect them; where one of these fails, all the others.
   Documents that are connected already are not compared again, so a large group
@@ -32,7 +33,10 @@ from stancewatch.session import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
+# 64-bit words of the short bitmap, which tiles compare.
 BITMAP_WORDS = 32
+# The long bitmap has at least so many bits for each n-gram of its set.
+BITS_PER_SHINGLE = 4
 # An n-gram counts as frequent if one batch holds it this often.  Which ones
 # are frequent only changes the order, never the result.
 FREQUENT_IN_BATCH = 4
@@ -52,22 +56,35 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     found = (text or "").encode().lower().split()
     if not found:
         return np.zeros(0, np.int64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, found)), np.uint64)
     size = min(words, len(hashes))
     grams = np.full(len(hashes) - size + 1, size, np.uint64)
     for k in range(size):
         grams = (grams ^ hashes[k : len(hashes) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(32)
-    return np.unique(grams.view(np.int64))
+    grams = np.sort(grams.view(np.int64))
+    return grams[np.diff(grams, prepend=grams[0] - 1) != 0]
 
 
-def bitmap(grams: np.ndarray) -> np.ndarray:
-    """Bits at hashed positions of a set."""
-    bits = np.zeros(BITMAP_WORDS * 64, np.uint8)
-    bits[grams % (BITMAP_WORDS * 64)] = 1
+def bitmap(grams: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
+    """Bits at hashed positions of a set.  ``words`` is a power of two."""
+    bits = np.zeros(words * 64, np.uint8)
+    bits[grams & (words * 64 - 1)] = 1
     return np.packbits(bits, bitorder="little").view(np.int64)
 
 
+def long_bitmap(grams: np.ndarray) -> bytes:
+    """A bitmap that grows with the set, so that large sets do not fill it."""
+    return bitmap(grams, 1 << (BITS_PER_SHINGLE * len(grams) // 64).bit_length()).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """How many bits differ.  The longer bitmap is folded to the shorter's length."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    folded = np.bitwise_or.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(short ^ folded).sum())
+
+
 def _texts(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return [shingles(text, words) for text in batch.column("text").to_pylist()]
 
@@ -92,7 +109,7 @@ def frequent_shingles(docs: DataFrame, words: int = WORDS) -> pd.DataFrame:
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, digest, leading n-grams and bitmap of every document's set."""
+    """Size, digest, leading n-grams and bitmaps of every document's set."""
     often = frequent_shingles(docs, words).gram.to_numpy(np.int64)
     order = np.argsort(often)
     shared = docs.sparkSession.sparkContext.broadcast((often[order], order))
@@ -128,11 +145,12 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array(digests, pa.binary()),
                     lists,
                     pa.array([bitmap(own) for own in sets], pa.list_(pa.int64())),
+                    pa.array(map(long_bitmap, sets), pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "digest", "leading", "bits"],
+                names=["doc_id", "n_shingles", "digest", "leading", "bits", "long_bits"],
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, leading array<long>, bits array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, leading array<long>, bits array<long>, long_bits binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -159,18 +177,19 @@ def _linked(docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, per
 
     def side(name: str) -> DataFrame:
         return known.select(
-            F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}")
+            F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("long_bits").alias(f"bits_{name}")
         )
 
-    differing = F.aggregate(
-        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
-    )
+    @F.pandas_udf("long")
+    def differing(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(map(differing_bits, a, b), dtype="int64")
+
     total = F.col("size_a") + F.col("size_b")
     # Each differing bit stems from an n-gram that only one of the sets has.
     promising = materialize(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .where((100 + percent) * (total - differing) >= 2 * percent * total)
+        .where((100 + percent) * (total - differing("bits_a", "bits_b")) >= 2 * percent * total)
         .select("a", "b", total.alias("total"))
     )
     wanted = promising.select(F.col("a").alias("doc")).unionAll(promising.select("b"))
@@ -193,7 +212,8 @@ def _partners(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows of a tile that bitmaps and sizes allow to be similar and
     that are neither connected nor left to another part of the tile."""
     labels, block, sizes = (tile.column(c).to_numpy() for c in ("label", "block", "size"))
-    bits = tile.column("bits").combine_chunks().flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+    # Bits are counted in unsigned numbers: NumPy counts those of absolute values.
+    bits = tile.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
     apart = len(tile) > 1 and block.min() != block.max()
     rows, found = max(1, 2_000_000 // bits.size), []
     for start in range(0, len(tile), rows):
@@ -274,7 +294,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct()
     )
     known = materialize(
-        signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits").join(met_docs, "doc", "left_semi")
+        signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits", "long_bits").join(met_docs, "doc", "left_semi")
     )
     links = materialize(_linked(docs, pairs, known, words, percent))
     labels = materialize(connected_components(links, "a", "b"))
@@ -306,7 +326,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     members = (
         rest.join(broadcast_if_small(open_tiles), ["gram", "band"])
         .select("gram", "band", "doc", "label", own.alias("block"), F.explode(meets).alias("at"))
-        .join(known, "doc")
+        .join(known.drop("long_bits"), "doc")
     )
     members = materialize(members)
     tile = ["gram", "band", "at"]

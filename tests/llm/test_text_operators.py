@@ -5,6 +5,8 @@ import hashlib
 import itertools
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,25 @@ def test_quality_separates_held_out_documents(spark, sf001, docs):
     assert kept[1] > 0.97 and kept[0] < 0.2
     odd = quality.classify(docs, labels.limit(0))
     assert odd.where("keep").count() == docs.count()
+
+
+def test_bitmaps_never_hide_a_link():
+    rng = np.random.default_rng(1)
+    for size_a, size_b in [(1, 1), (7, 40), (300, 350), (5_000, 4_100), (0, 3)]:
+        shared = rng.integers(-(2**63), 2**63 - 1, min(size_a, size_b))
+        a, b = (
+            np.unique(np.append(shared, rng.integers(-(2**63), 2**63 - 1, size - len(shared))))
+            for size in (size_a, size_b)
+        )
+        apart = len(np.setxor1d(a, b))
+        assert ngram_join.differing_bits(ngram_join.long_bitmap(a), ngram_join.long_bitmap(b)) <= apart
+        tile = pa.table(
+            {
+                "label": [0, 1],
+                "block": [0, 0],
+                "size": [len(a), len(b)],
+                "bits": [ngram_join.bitmap(a), ngram_join.bitmap(b)],
+            }
+        )
+        similar = 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+        assert len(ngram_join._partners(tile, 80)[0]) >= similar
