@@ -110,22 +110,24 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, r
     """
     out = links.groupBy("source").agg(F.sum("n").alias("n_out"))
     into = links.groupBy("target").agg(F.sum("n").alias("n_in"))
-    shares = materialize(
-        links.join(out, "source")
-        .join(into, "target")
-        .select("source", "target", (F.col("n") / F.col("n_out")).alias("forward"), (F.col("n") / F.col("n_in")).alias("back"))
+    shares = links.join(out, "source").join(into, "target")
+    none = F.lit(0.0)
+    # Both ways in one table, so that a step reads the step before it only once.
+    passed = materialize(
+        shares.select(F.col("source").alias("from"), F.col("target").alias("to"), (F.col("n") / F.col("n_out")).alias("forward"), none.alias("back"))
+        .unionAll(shares.select("target", "source", none, F.col("n") / F.col("n_in")))
+        .groupBy("from", "to")
+        .agg(F.sum("forward").alias("forward"), F.sum("back").alias("back"))
     )
     start = seeds.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
-    start, none = materialize(start), F.lit(0.0)
-    now = start
+    now = start = materialize(start)
     for step in range(1, rounds + 1):
-        trust = shares.join(now, F.col("source") == F.col("host")).select(
-            F.col("target").alias("host"), (damping * F.col("forward") * F.col("trust")).alias("trust"), none.alias("distrust")
+        moved = passed.join(now, F.col("from") == F.col("host")).select(
+            F.col("to").alias("host"),
+            (damping * F.col("forward") * F.col("trust")).alias("trust"),
+            (damping * F.col("back") * F.col("distrust")).alias("distrust"),
         )
-        distrust = shares.join(now, F.col("target") == F.col("host")).select(
-            F.col("source").alias("host"), none.alias("trust"), (damping * F.col("back") * F.col("distrust")).alias("distrust")
-        )
-        now = start.unionAll(trust).unionAll(distrust).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        now = start.unionAll(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if step % CHECKPOINT_EVERY == 0 or step == rounds:
             now = materialize(now)
     return now
