@@ -104,6 +104,15 @@ def test_quality_separates_held_out_documents(spark, sf001, docs):
     assert odd.where("keep").count() == docs.count()
 
 
+def test_languages_without_trusted_text_are_kept(spark, sf001):
+    texts, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    japanese = "今日は朝から雨が降っていたので、家で本を読みながら静かに過ごしました。" * 20
+    russian = "Сегодня утром шёл дождь, поэтому мы остались дома и читали книги. " * 20
+    made = spark.createDataFrame([(-1, "ja", japanese), (-2, "ru", russian)], "doc_id long, lang string, text string")
+    judged = quality.classify(texts.select("doc_id", "lang", "text").unionAll(made), labels).where("doc_id < 0")
+    assert [(r.threshold, r.keep) for r in judged.collect()] == [(None, True)] * 2
+
+
 def test_bitmaps_never_hide_a_link():
     rng = np.random.default_rng(1)
     for size_a, size_b in [(1, 1), (7, 40), (300, 350), (5_000, 4_100), (0, 3)]:
