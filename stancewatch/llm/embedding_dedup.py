@@ -5,8 +5,9 @@
 2. In every round, the neighbours of a vector are compared with each other: who
    is near the same vector may be near each other.  Better neighbours replace
    worse ones until few change.
-3. A list is saturated when all of it is similar enough: there may be more.  It
-   is enlarged to all vectors that links reach, compared block by block.
+3. A list is saturated when all of it is similar enough: there may be more.  Such
+   vectors are compared with those of other groups, wherever the groups lie near
+   enough for a link, and the links within each group are counted block by block.
 4. The recall against a full comparison is measured on a bounded sample of
    vectors; if it is too low, another graph is refined with longer lists.
 """
@@ -30,6 +31,10 @@ ROUNDS = 4
 # Rounds end early when fewer than this share of the lists changed.
 SETTLED = 0.002
 BLOCK = 1024
+# Balls whose centres are compared at once.
+CENTRES = 2048
+# Angles are taken to be this much smaller than computed, in radians.
+SLACK = 1e-6
 AUDIT_VECTORS = 128
 RECALL = 0.98
 MAX_GRAPHS = 3
@@ -150,6 +155,78 @@ def neighbour_graph(vectors: DataFrame, count: int, k: int, seed: int) -> DataFr
     return graph
 
 
+def bridges(members: DataFrame) -> DataFrame:
+    """(a, b): a link between every two components that any link joins.
+
+    ``members`` has id, vector and component.  Each component is held by balls of
+    at most about ``BLOCK`` vectors.  Balls whose centres are further apart than
+    their radii and the widest link together cannot be linked; the vectors of all
+    others are compared, so no link between components is missed.
+    """
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    placed = members.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
+
+    def enclose(group: pd.DataFrame) -> pd.DataFrame:
+        matrix = _matrix(group.vector)
+        centre = matrix.sum(axis=0)
+        length = np.linalg.norm(centre)
+        centre = centre / length if length > SLACK else matrix[0]
+        radius = np.arccos(np.clip(matrix @ centre, -1, 1)).max()
+        return pd.DataFrame({"component": group.component[:1], "part": group.part[:1], "centre": [centre], "radius": [radius]})
+
+    balls = materialize(
+        placed.groupBy("component", "part").applyInPandas(enclose, "component long, part long, centre array<double>, radius double")
+    )
+    blocks = max(1, math.ceil(balls.count() / CENTRES))
+    own = F.pmod(F.xxhash64("component", "part"), F.lit(blocks))
+    meets = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
+
+    def near(group: pd.DataFrame) -> pd.DataFrame:
+        at = group["at"].iloc[0]
+        first, second = group[group.block == at["i"]], group[group.block == at["j"]]
+        if first.empty or second.empty:
+            return pd.DataFrame({"a": [], "a_part": [], "b": [], "b_part": []})
+        reach = first.radius.to_numpy()[:, None] + second.radius.to_numpy() + math.acos(THRESHOLD) + SLACK
+        meet = _matrix(first.centre) @ _matrix(second.centre).T >= np.cos(np.minimum(reach, math.pi)) - SLACK**2
+        a, b = first.component.to_numpy(), second.component.to_numpy()
+        meet &= a[:, None] < b if at["i"] == at["j"] else a[:, None] != b
+        i, j = np.nonzero(meet)
+        return pd.DataFrame({"a": a[i], "a_part": first.part.to_numpy()[i], "b": b[j], "b_part": second.part.to_numpy()[j]})
+
+    pairs = materialize(
+        balls.select("*", own.alias("block"), F.explode(meets).alias("at"))
+        .groupBy(F.size("centre"), "at")
+        .applyInPandas(near, "a long, a_part long, b long, b_part long")
+    )
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        first, second = group[group.is_first], group[~group.is_first]
+        cosines = _matrix(first.vector) @ _matrix(second.vector).T
+        i, j = np.unravel_index(cosines.argmax(), cosines.shape)
+        found = slice(0, int(cosines[i, j] >= THRESHOLD))
+        return pd.DataFrame({"a": [first.id.iloc[i]][found], "b": [second.id.iloc[j]][found]})
+
+    sides = pairs.select("*", F.col("a").alias("component"), F.col("a_part").alias("part"), F.lit(True).alias("is_first")).unionAll(
+        pairs.select("*", "b", "b_part", F.lit(False))
+    )
+    return sides.join(placed, ["component", "part"]).groupBy("a", "a_part", "b", "b_part").applyInPandas(link, "a long, b long")
+
+
+def _join_groups(members: DataFrame, groups: DataFrame, similar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``groups`` and ``similar`` with the links between groups that ``members``
+    (id, vector) have."""
+    own = F.coalesce("component", "id").alias("component")
+    found = materialize(bridges(materialize(members.join(groups, "id", "left").select("id", "vector", own))))
+    if found.isEmpty():
+        return groups, similar
+    similar = similar.unionAll(found)
+    return _groups(similar), similar
+
+
+def _groups(similar: DataFrame) -> DataFrame:
+    return materialize(connected_components(similar, "a", "b").withColumnRenamed("node", "id"))
+
+
 def _count_links(vectors: DataFrame, groups: DataFrame) -> DataFrame:
     """(id, n_links) within each group of ``groups`` (id, component): every block
     of a group against every other, counted and not listed."""
@@ -209,9 +286,11 @@ def near_copies(vectors: DataFrame) -> DataFrame:
     units = materialize(unit_vectors(vectors))
     count, similar, k = units.count(), None, NEIGHBOURS
     for seed in range(MAX_GRAPHS):
-        graph = neighbour_graph(units, count, k, seed).where(F.col("cosine") >= THRESHOLD).select("a", "b")
-        similar = graph if similar is None else similar.unionAll(graph)
-        groups = materialize(connected_components(similar, "a", "b").withColumnRenamed("node", "id"))
+        graph = neighbour_graph(units, count, k, seed).where(F.col("cosine") >= THRESHOLD)
+        links = graph.select("a", "b")
+        similar = links if similar is None else similar.unionAll(links)
+        saturated = graph.where(F.col("rank") == k).select(F.col("a").alias("id"))
+        groups, similar = _join_groups(units.join(saturated, "id", "left_semi"), _groups(similar), similar)
         links = materialize(_count_links(units, groups))
         if recall(units, links) >= RECALL:
             break

@@ -39,6 +39,17 @@ def test_near_copies_equal_brute_force(vectors):
     assert found[39].component_id == 0 and found[51].component_id == 50
 
 
+def test_a_single_link_joins_two_dense_groups(spark):
+    # Both ends of the link have more closer neighbours than a list holds.
+    angles = np.radians([0] * 30 + [48] * 30 + [12, 36])
+    noise = 0.001 * np.random.default_rng(0).standard_normal((62, 14))
+    rows = np.column_stack([np.cos(angles), np.sin(angles), noise]).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in embedding_dedup.near_copies(table).collect()}
+    assert {r.component_id for r in found.values()} == {0}
+    assert found[60].n_links == found[61].n_links == 31
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(7, 7), (300, 200)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
