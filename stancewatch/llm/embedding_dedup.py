@@ -9,7 +9,8 @@
    vectors are compared with those of other groups, wherever the groups lie near
    enough for a link, and the links within each group are counted block by block.
 4. The recall against a full comparison is measured on a bounded sample of
-   vectors; if it is too low, another graph is refined with longer lists.
+   vectors; if it is too low, another graph is refined with longer lists, and in
+   the end every vector is compared with all others.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ BLOCK = 1024
 CENTRES = 2048
 # Angles are taken to be this much smaller than computed, in radians.
 SLACK = 1e-6
-AUDIT_VECTORS = 128
+AUDIT_VECTORS = 1024
+AUDIT_GROUP = 4
 RECALL = 0.98
 MAX_GRAPHS = 3
 
@@ -252,26 +254,45 @@ def _count_links(vectors: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def recall(vectors: DataFrame, links: DataFrame) -> float:
-    """The share of all links of a sample of vectors that ``links`` (id, n_links)
-    counts, measured by comparing the sample with every vector."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDIT_VECTORS).toPandas()
-    shared = vectors.sparkSession.sparkContext.broadcast((sample.id.to_numpy(), sample.vector.to_list()))
+def recall(vectors: DataFrame, groups: DataFrame) -> float:
+    """The share of vectors with links that have all of them within their group
+    of ``groups`` (id, component), measured by comparing a sample with every vector.
+
+    Grouped and single vectors are sampled apart, so that the sample has links
+    even where few vectors have any.  A group adds ``AUDIT_GROUP`` vectors at
+    most, so that large groups don't hide what small ones miss.  Without any
+    link nothing is known, and the share is 0.
+    """
+    labelled = materialize(vectors.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")))
+    turn = Window.partitionBy("component").orderBy(F.xxhash64("id"), "id")
+    grouped = labelled.where("component is not null").select("id", "component", F.row_number().over(turn).alias("turn"))
+    strata = [grouped.where(F.col("turn") <= AUDIT_GROUP).select("id"), labelled.where("component is null").select("id")]
+    parts = []
+    for ids in strata:
+        chosen = ids.orderBy(F.xxhash64("id"), "id").limit(AUDIT_VECTORS)
+        part = labelled.join(F.broadcast(chosen), "id").select("id", "group", "vector").toPandas()
+        parts.append(part.assign(weight=ids.count() / max(1, len(part))))
+    sample = pd.concat(parts, ignore_index=True)
+    shared = vectors.sparkSession.sparkContext.broadcast((sample.id.to_numpy(), sample.group.to_numpy(), sample.vector.to_list()))
 
     def compare(batches):
-        ids, asked = shared.value
-        total = np.zeros(len(ids), np.int64)
+        ids, group, asked = shared.value
+        lengths = np.array([len(v) for v in asked])
+        every, missed = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
             for length, own in batch.groupby(batch.vector.map(len)):
-                fits = np.array([len(v) == length for v in asked], bool)
-                if fits.any():
-                    similar = np.stack([v for v in asked if len(v) == length]) @ _matrix(own.vector).T >= THRESHOLD
-                    total[fits] += (similar & (ids[fits][:, None] != own.id.to_numpy())).sum(axis=1)
-        yield pd.DataFrame({"id": ids, "n": total})
+                fits = np.flatnonzero(lengths == length)
+                if len(fits):
+                    similar = np.stack([asked[i] for i in fits]) @ _matrix(own.vector).T >= THRESHOLD
+                    similar &= ids[fits][:, None] != own.id.to_numpy()
+                    every[fits] += similar.sum(axis=1)
+                    missed[fits] += (similar & (group[fits][:, None] != own.group.to_numpy())).sum(axis=1)
+        yield pd.DataFrame({"id": ids, "every": every, "missed": missed})
 
-    true = vectors.mapInPandas(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    n = true.join(links, "id", "left").agg(F.sum("n"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
-    return n[1] / n[0] if n[0] else 1.0
+    counted = labelled.select("id", "group", "vector").mapInPandas(compare, "id long, every long, missed long")
+    found = counted.groupBy("id").agg(F.sum("every").alias("every"), F.sum("missed").alias("missed")).toPandas()
+    linked = found[found.every > 0].merge(sample[["id", "weight"]], on="id")
+    return float(linked.weight[linked.missed == 0].sum() / linked.weight.sum()) if len(linked) else 0.0
 
 
 def near_copies(vectors: DataFrame) -> DataFrame:
@@ -291,10 +312,12 @@ def near_copies(vectors: DataFrame) -> DataFrame:
         similar = links if similar is None else similar.unionAll(links)
         saturated = graph.where(F.col("rank") == k).select(F.col("a").alias("id"))
         groups, similar = _join_groups(units.join(saturated, "id", "left_semi"), _groups(similar), similar)
-        links = materialize(_count_links(units, groups))
-        if recall(units, links) >= RECALL:
+        if recall(units, groups) >= RECALL:
             break
         k *= 2
+    else:
+        groups, _ = _join_groups(units, groups, similar)
+    links = _count_links(units, groups)
     component = F.coalesce("component", "vec_id")
     return (
         vectors.select("vec_id")

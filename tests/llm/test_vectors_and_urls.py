@@ -50,6 +50,13 @@ def test_a_single_link_joins_two_dense_groups(spark):
     assert found[60].n_links == found[61].n_links == 31
 
 
+def test_a_large_group_does_not_hide_missed_pairs(vectors, monkeypatch):
+    search = embedding_dedup.neighbour_graph
+    monkeypatch.setattr(embedding_dedup, "neighbour_graph", lambda *args: search(*args).where("a < 40 and b < 40"))
+    found = {r.vec_id: r for r in embedding_dedup.near_copies(vectors).collect()}
+    assert found[39].component_id == 0 and found[51].component_id == 50 and found[51].n_links == 1
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(7, 7), (300, 200)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
