@@ -2,9 +2,11 @@
 
 A rule names a host and the beginning of a path and holds for subdomains too.
 Where no rule fits, the host decides.  Trust starts at the hosts whose pages
-rules allow and follows links (personalised PageRank); distrust starts at those
-whose pages rules block and follows links backwards, as who links to a blocked
-host is suspect.  A host is blocked when distrust outweighs trust by enough.
+rules allow and follows links; distrust starts at those whose pages rules block
+and follows links backwards, as who links to blocked hosts is suspect.  Both are
+shares from 0 to 1, averaged over links, so neither the size of a host nor the
+number of others that link to it matters.  A host is blocked when distrust
+outweighs trust by enough.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from stancewatch.session import broadcast_if_small
 
 DAMPING = 0.85
 ROUNDS = 12
-# A host is blocked if distrust less trust is above this share of its pages.
+# A host is blocked if its distrust less its trust is above this.
 THRESHOLD = 0.5
 # An edge between a host and its parent domain counts as so many links.
 PARENT_LINKS = 1
@@ -104,23 +106,27 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
     """(host, trust, distrust) after ``rounds`` steps along ``links``.
 
-    ``seeds`` has host, trust and distrust, the amounts that start there.  Each
-    step passes the damped trust on to the linked hosts and the damped distrust
-    to the linking ones, in proportion to the links, and adds the seeds again.
+    ``seeds`` has host, trust and distrust, the shares of its pages that rules
+    allow and block.  For the rest of its pages, a host takes in each step the
+    damped average trust of the links to it, and the damped average distrust of
+    the links from it.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("n_out"))
     into = links.groupBy("target").agg(F.sum("n").alias("n_in"))
     shares = links.join(out, "source").join(into, "target")
     none = F.lit(0.0)
+    rest = seeds.select(F.col("host").alias("to"), (1 - F.col("trust") - F.col("distrust")).alias("rest"))
+    open_share = F.coalesce("rest", F.lit(1.0))
     # Both ways in one table, so that a step reads the step before it only once.
     passed = materialize(
-        shares.select(F.col("source").alias("from"), F.col("target").alias("to"), (F.col("n") / F.col("n_out")).alias("forward"), none.alias("back"))
-        .unionAll(shares.select("target", "source", none, F.col("n") / F.col("n_in")))
+        shares.select(F.col("source").alias("from"), F.col("target").alias("to"), (F.col("n") / F.col("n_in")).alias("forward"), none.alias("back"))
+        .unionAll(shares.select("target", "source", none, F.col("n") / F.col("n_out")))
         .groupBy("from", "to")
         .agg(F.sum("forward").alias("forward"), F.sum("back").alias("back"))
+        .join(rest, "to", "left")
+        .select("from", "to", (open_share * F.col("forward")).alias("forward"), (open_share * F.col("back")).alias("back"))
     )
-    start = seeds.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
-    now = start = materialize(start)
+    now = start = materialize(seeds.select("host", "trust", "distrust"))
     for step in range(1, rounds + 1):
         moved = passed.join(now, F.col("from") == F.col("host")).select(
             F.col("to").alias("host"),
@@ -144,16 +150,15 @@ def filter_urls(pages: DataFrame, rules: DataFrame, threshold: float = THRESHOLD
     judged = apply_rules(parsed, rules)
     seeds = materialize(
         judged.groupBy("host").agg(
-            F.count("*").alias("n_pages"),
-            F.count_if(F.col("rule_verdict") == "allow").cast("double").alias("trust"),
-            F.count_if(F.col("rule_verdict") == "block").cast("double").alias("distrust"),
+            (F.count_if(F.col("rule_verdict") == "allow") / F.count("*")).alias("trust"),
+            (F.count_if(F.col("rule_verdict") == "block") / F.count("*")).alias("distrust"),
         )
     )
     links = host_links(pages.select(host_of(F.col("url")).alias("host"), "html"))
     spread = spread_trust(materialize(links), seeds)
     blocked = (
-        spread.join(seeds.select("host", "n_pages"), "host")
-        .where(F.col("distrust") - F.col("trust") > threshold * F.col("n_pages"))
+        spread.join(seeds.select("host"), "host")
+        .where(F.col("distrust") - F.col("trust") > threshold)
         .select("host", F.lit("block").alias("host_verdict"))
     )
     return judged.join(broadcast_if_small(blocked), "host", "left").select(

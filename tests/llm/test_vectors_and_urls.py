@@ -75,3 +75,14 @@ def test_longest_rule_wins_and_distrust_spreads(spark):
     assert found[3] == ("fan.org", "/", None, "block")
     assert found[4] == found[5] == ("", "", None, "allow")
     assert found[6] == ("other.org", "", None, "allow")
+
+
+def test_hosts_that_link_to_blocked_hosts_of_their_size_are_blocked(spark):
+    rules = spark.createDataFrame([("bad.net", "/", "block"), ("mixed.org", "/x/", "block")], "host string, path string, verdict string")
+    bad, fine = '<a href="http://bad.net/">x</a>', '<a href="http://fine.org/">x</a>'
+    pages = [("http://bad.net/", None), ("http://fine.org/", None), ("http://mostly-fine.org/", bad + 3 * fine)]
+    pages += [(f"http://fan{i}.org/", bad) for i in range(5)]
+    pages += [(f"http://mixed.org/{part}/", None) for part in "xabc"]
+    table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    blocked = {r.page_id for r in url_filter.filter_urls(table, rules).where("verdict = 'block'").collect()}
+    assert blocked == {0, 3, 4, 5, 6, 7, 8}
