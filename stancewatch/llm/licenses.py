@@ -4,10 +4,13 @@ Texts and templates are compared sentence by sentence, by the Dice coefficient
 of their word bigrams.  A sentence that is much shorter or longer than all
 templates cannot reach the threshold, so it is dropped before any bigram is
 made; the others meet the templates of about their size in a join on bigrams.
+A line break does not end a sentence, as licence texts are usually wrapped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from stancewatch.llm.common import materialize
 from stancewatch.session import broadcast_if_small
 
 THRESHOLD = 0.8
+# Words that most texts have, and that tell least about them.
+FREQUENT = frozenset("a all and any as by for from in is it may not of on or that the this to under with work you".split())
 
 # Notices and texts as their licences word them, by SPDX identifier.
 TEMPLATES = [
@@ -47,7 +52,15 @@ def templates(spark: SparkSession, texts: list[tuple[str, str]] = TEMPLATES) ->
 
 
 def _sentences(text: Column) -> Column:
-    return F.split(text, r"(?<=[.!?;])\s+|\n+")
+    """Sentences end at a full stop or a line without words, so comment marks at
+    the beginning of lines don't part them."""
+    return F.split(text, r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*+\n\s*")
+
+
+def _passages(text: Column) -> Column:
+    """The sentences of a text, and then its lines and clauses, as a notice may
+    stand on a line of its own without a full stop."""
+    return F.array_distinct(F.concat(_sentences(text), F.split(text, r"(?<=[.!?;])\s+|\n+")))
 
 
 def _words(text: Column) -> Column:
@@ -62,13 +75,32 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def _sentence_bigrams(texts: DataFrame, least: float, most: float) -> DataFrame:
-    """The rows of ``texts`` for each sentence of ``least`` to ``most`` bigrams,
+def telltale_words(licences: DataFrame, ratio: float) -> list[str]:
+    """Words of which every text that holds a sentence of ``licences`` has one.
+
+    A passage that reaches the threshold shares at least a template's size divided
+    by ``ratio`` bigrams with it.  Fewer than that are free of these words.
+    """
+    chosen: set[str] = set()
+    for row in licences.select(F.explode(_sentences(F.col("text"))).alias("text")).select(_words(F.col("text")).alias("words")).collect():
+        pairs = set(zip(row.words, row.words[1:]))
+        free = {pair for pair in pairs if not chosen.intersection(pair)}
+        for word in sorted(set(row.words), key=lambda w: (w in FREQUENT, -len(w), w)):
+            if len(free) < (len(row.words) - 1) / ratio:
+                break
+            if any(word in pair for pair in free):
+                chosen.add(word)
+                free = {pair for pair in free if word not in pair}
+    return sorted(chosen)
+
+
+def _sentence_bigrams(texts: DataFrame, least: float, most: float, split: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``texts`` for each part that ``split`` gives of ``least`` to ``most`` bigrams,
     with its number ``sentence``, its ``size`` and its ``bigrams``."""
     others = [name for name in texts.columns if name != "text"]
     return (
         texts.where("text is not null")
-        .select(*others, F.posexplode(_sentences(F.col("text"))).alias("sentence", "text"))
+        .select(*others, F.posexplode(split(F.col("text"))).alias("sentence", "text"))
         .where(F.length("text") > 2 * least)
         .select(*others, "sentence", _words(F.col("text")).alias("words"))
         .withColumn("size", F.size("words") - 1)
@@ -88,7 +120,7 @@ def scan_licenses(docs: DataFrame, licences: DataFrame, threshold: float = THRES
     match nothing.  Rows that share a doc_id are one document.
     """
     shapes = materialize(
-        _sentence_bigrams(licences, 1, float("inf")).select(
+        _sentence_bigrams(licences, 1, float("inf"), _sentences).select(
             F.col("template"),
             "license",
             F.col("sentence").alias("part"),
@@ -97,9 +129,15 @@ def scan_licenses(docs: DataFrame, licences: DataFrame, threshold: float = THRES
         )
     )
     ratio = (2 - threshold) / threshold
+    telltale = r"(?<![\p{L}\p{N}])(?:" + "|".join(telltale_words(licences, ratio)) + r")(?![\p{L}\p{N}])"
     bounds = shapes.agg(F.min("template_size"), F.max("template_size")).first()
     found = (
-        _sentence_bigrams(docs.select("doc_id", "text"), (bounds[0] or 0) / ratio, (bounds[1] or 0) * ratio)
+        _sentence_bigrams(
+            docs.select("doc_id", "text").where(F.lower("text").rlike(telltale)),
+            (bounds[0] or 0) / ratio,
+            (bounds[1] or 0) * ratio,
+            _passages,
+        )
         .select("doc_id", "sentence", "size", F.explode("bigrams").alias("bigram"))
         .join(broadcast_if_small(shapes), "bigram")
         .where(F.col("size").between(F.col("template_size") / ratio, F.col("template_size") * ratio))
@@ -110,7 +148,7 @@ def scan_licenses(docs: DataFrame, licences: DataFrame, threshold: float = THRES
         .groupBy(F.col("doc_id").alias("found_id"), "license")
         .agg(F.max(F.struct("score", (-F.col("sentence")).alias("back"))).alias("best"))
     )
-    passage = F.get(_sentences(F.col("text")), -F.col("best.back"))
+    passage = F.get(_passages(F.col("text")), -F.col("best.back"))
     return (
         docs.select("doc_id", "text")
         .join(broadcast_if_small(materialize(found)), F.col("doc_id").eqNullSafe(F.col("found_id")))

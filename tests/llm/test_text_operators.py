@@ -4,6 +4,7 @@ All texts are made up for the tests."""
 import hashlib
 import itertools
 import os
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,15 @@ def test_licenses_are_found_and_other_texts_left_alone(spark, docs):
     assert [(r.doc_id, r.license, r.score) for r in found] == [(50, "GPL-3.0-only", 1.0)]
 
 
+@pytest.mark.parametrize("width, mark", [(70, ""), (80, " * "), (76, "# ")])
+def test_wrapped_licence_texts_are_found(spark, width, mark):
+    texts = [text for name, text in licenses.TEMPLATES if name in ("MIT", "ISC", "GPL-3.0-or-later") and len(text) > 150]
+    wrapped = ["\n".join(mark + line for line in ["Made-up title", "", *textwrap.wrap(text, width), "", "x = 1"]) for text in texts]
+    rows = spark.createDataFrame(list(enumerate(wrapped)), "doc_id long, text string")
+    found = licenses.scan_licenses(rows, licenses.templates(spark)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "GPL-3.0-or-later"), (1, "MIT"), (2, "ISC")}
+
+
 def test_quality_separates_held_out_documents(spark, sf001, docs):
     texts, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     held_out = labels.where("doc_id % 2 = 1 and toxic = 0")
