@@ -33,9 +33,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document taken."""
-    tokens = bpe.encode(docs, queries.ranks())
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Token ids of every document taken, in training order."""
+    placed = docs.select(F.struct("doc_id", "position").alias("place"), "text")
+    return (
+        bpe.encode(placed, queries.ranks(), key="place")
+        .select("place.doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "place.position")
+        .orderBy("position", "doc_id")
+    )
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stancewatch.llm import bpe, chat, licenses, mixing, ngram_join, quality, queries, token_counts
 
 ODD = [None, "", " ", "  a   b \n\n c  ", "x\x1cy !\x1c! \x85 z　　k", "it's  we'll\t\tok   ", "日本語 ½ 👩‍👩‍👧", "<|endoftext|> x", "word " * 3000, "word " * 3000]
@@ -77,6 +78,16 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_encoding_keeps_the_training_order(spark, tmp_path):
+    rows = [(i, f"s{i % 3}", f"text number {i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    spark.createDataFrame(mixed).repartition(6).write.parquet(f"{tmp_path}/mixed")
+    found = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    assert [r.doc_id for r in found] == [r.doc_id for r in mixed]
+    assert [r.position for r in found] == sorted(r.position for r in found)
+
+
 def test_chat_reads_back_and_learns_only_answers(spark):
     turns = [(1, 0, "user", "a<|im_end|>\\<|b"), (1, 1, "assistant", "x\\<\\|y\n"), (2, 0, "as\nk<|", None), (3, None, None, "z"), (3, None, None, "z")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
