@@ -10,14 +10,17 @@ A line break does not end a sentence, as licence texts are usually wrapped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancewatch.llm.common import materialize
 from stancewatch.session import broadcast_if_small
 
 THRESHOLD = 0.8
+# Bigrams that a template needs: what a "v. 2.0." leaves after its first stop tells nothing.
+LEAST = 3
 # Words that most texts have, and that tell least about them.
 FREQUENT = frozenset("a all and any as by for from in is it may not of on or that the this to under with work you".split())
 
@@ -43,6 +46,9 @@ TEMPLATES = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
 ]
+# Further notices, and the sentences of full texts that no other licence shares.
+with open(Path(__file__).with_name("licence_sentences.tsv"), encoding="utf-8") as lines:
+    TEMPLATES += [tuple(line.rstrip("\n").split("\t")) for line in lines]
 
 
 def templates(spark: SparkSession, texts: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -116,11 +122,12 @@ def scan_licenses(docs: DataFrame, licences: DataFrame, threshold: float = THRES
     ``docs`` has doc_id and text, ``licences`` has template, license and text.
     A repeated bigram counts towards the size of a sentence each time, but
     matches once.  For each document and licence the best sentence is returned,
-    and the first among equals.  Null and empty texts and sentences of one word
+    and the first among equals.  A sentence counts only for the licences that it
+    is most like, as notices of related licences differ in a word or two.  Null and empty texts and sentences of one word
     match nothing.  Rows that share a doc_id are one document.
     """
     shapes = materialize(
-        _sentence_bigrams(licences, 1, float("inf"), _sentences).select(
+        _sentence_bigrams(licences, LEAST, float("inf"), _sentences).select(
             F.col("template"),
             "license",
             F.col("sentence").alias("part"),
@@ -145,6 +152,8 @@ def scan_licenses(docs: DataFrame, licences: DataFrame, threshold: float = THRES
         .agg(F.count("*").alias("shared"))
         .withColumn("score", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
         .where(F.col("score") >= threshold)
+        .withColumn("highest", F.max("score").over(Window.partitionBy("doc_id", "sentence")))
+        .where(F.col("score") == F.col("highest"))
         .groupBy(F.col("doc_id").alias("found_id"), "license")
         .agg(F.max(F.struct("score", (-F.col("sentence")).alias("back"))).alias("best"))
     )

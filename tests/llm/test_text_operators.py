@@ -115,6 +115,21 @@ def test_wrapped_licence_texts_are_found(spark, width, mark):
     assert {(r.doc_id, r.license) for r in found} == {(0, "GPL-3.0-or-later"), (1, "MIT"), (2, "ISC")}
 
 
+def test_common_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    texts = {
+        "GPL-3.0-or-later": gnu.format("General Public License"),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License"),
+        "GPL-2.0-or-later": gnu.format("General Public License").replace("version 3", "version 2"),
+        "LGPL-3.0-or-later": gnu.format("Lesser General Public License"),
+        "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Apache-2.0": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = licenses.scan_licenses(rows, licenses.templates(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_quality_separates_held_out_documents(spark, sf001, docs):
     texts, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     held_out = labels.where("doc_id % 2 = 1 and toxic = 0")
