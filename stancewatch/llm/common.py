@@ -7,7 +7,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancewatch.session import checkpoint_dir
+from stancewatch.session import checkpoint_dir, work_dir
 
 # Words are runs of anything but ASCII white space, as a Java pattern.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +28,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once, as a table in the shared checkpoint folder, and read it."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

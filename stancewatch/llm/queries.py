@@ -15,13 +15,16 @@ from stancewatch.llm import (
     mixing,
     ngram_join,
     quality,
+    repeats,
     token_counts,
     top_k,
+    toxicity,
     url_filter,
 )
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
+TOXIC_SCORE = 0.7
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -118,3 +121,37 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return embedding_dedup.near_copies(_table(spark, tables_dir, "embeddings"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every text, with digests of all runs and of the
+    text without its repeats."""
+    longest = F.element_at(
+        F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("short"), r["start"].alias("start"), r["period"].alias("period")))), 1
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (
+        repeats.periodic_runs(docs)
+        .withColumn("longest", F.when(F.size("runs") > 0, longest))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.start",
+            (-F.col("longest.short")).alias("length"),
+            "longest.period",
+            F.floor(-1000 * F.col("longest.short") / F.col("longest.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is.  A third of the documents, by a checksum of
+    their ids, is held out: their labels are not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    grammar = toxicity.learn(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(docs, grammar).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
