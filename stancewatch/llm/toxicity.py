@@ -10,7 +10,9 @@ Insults and all weights are learned from labelled texts.  An insult is a word or
 beginning of words that marks toxic texts in many different surroundings; its weight
 is a cautious logarithm of how much more often toxic texts hold it.  What a final
 state adds is learned the same way; where few labelled texts show it, it stays near
-its prior.  No language is named: all word lists apply to every text.
+its prior.  The weights of a text's clauses add up, and a logistic curve fitted to the
+labelled texts turns the sum into a score.  No language is named: all word lists apply
+to every text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +37,13 @@ from stancewatch.operators.common import keep_first
 SAMPLE_ROWS = 10_000
 # A learned insult has at least this weight (less where few texts are labelled), in
 # this many different surroundings.
-LEAST_WEIGHT = 5.0
+LEAST_WEIGHT = 2.5
 LEAST_SURROUNDINGS = 5
-SHORTEST_STEM, LONGEST_STEM = 4, 7
+SHORTEST_STEM, LONGEST_STEM = 4, 10
 # Labelled texts that a prior weight counts for.
 PRIOR_TEXTS = 20
+# Clauses add up to this weight at most.
+MOST_WEIGHT = 30.0
 # Distinct words that a task remembers.
 MEMO_WORDS = 300_000
 
@@ -105,14 +110,13 @@ def prior(said: str) -> float:
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weights as logarithms of odds: of insults (whole words, and beginnings of words,
-    which end in ``*``), of readings, of any text (``base``) and of a text without a
-    toxic clause (``clean``)."""
+    """Weights of insults (whole words, and beginnings of words, which end in ``*``)
+    and of readings, and the curve from their sum to the odds of a text."""
 
     insults: dict[str, float]
     readings: dict[str, float]
-    base: float = 0.0
-    clean: float = -4.0
+    slope: float = 1.0
+    level: float = -4.0
 
 
 def features(word: str) -> list[str]:
@@ -120,9 +124,9 @@ def features(word: str) -> list[str]:
     return [word, *(word[:size] + "*" for size in range(min(LONGEST_STEM, len(word)), SHORTEST_STEM - 1, -1))]
 
 
-def clause_reader(grammar: Grammar) -> Callable[[str], dict[str, float]]:
-    """A function that gives the toxic readings of a text's clauses, each with the
-    highest weight of an insult read that way."""
+def clause_reader(grammar: Grammar) -> Callable[[str], list[tuple[str, float]]]:
+    """A function that reads a text and gives, for each toxic clause, what it says and
+    the weight of its insults."""
     table, states = compose()
     said = [reading(state) for state in states]
     listed = {}
@@ -141,8 +145,8 @@ def clause_reader(grammar: Grammar) -> Callable[[str], dict[str, float]]:
         memo[word] = found
         return found
 
-    def read(text: str) -> dict[str, float]:
-        found: dict[str, float] = {}
+    def read(text: str) -> list[tuple[str, float]]:
+        found = []
         state, weight = 0, 0.0
         for word in [*PIECES.findall(text.lower()), "."]:
             marked = memo[word] if word in memo else mark(word)
@@ -150,20 +154,38 @@ def clause_reader(grammar: Grammar) -> Callable[[str], dict[str, float]]:
                 continue
             symbol, own = marked
             if symbol != END:
-                state, weight = table[state][symbol], max(weight, own)
+                state, weight = table[state][symbol], weight + own
             elif state:
                 if said[state]:
-                    found[said[state]] = max(weight, found.get(said[state], 0.0))
+                    found.append((said[state], weight))
                 state, weight = 0, 0.0
         return found
 
     return read
 
 
-def text_score(grammar: Grammar, read: dict[str, float]) -> float:
-    """From 0 to 1: the odds of the most toxic clause."""
-    weights = [grammar.base + weight + grammar.readings[said] for said, weight in read.items()]
-    return 1 / (1 + math.exp(-max([grammar.clean, *weights])))
+def total_weight(grammar: Grammar, clauses: list[tuple[str, float]]) -> float:
+    """What the clauses of a text weigh together; none counts in its favour."""
+    return min(sum(max(weight + grammar.readings[said], 0.0) for said, weight in clauses), MOST_WEIGHT)
+
+
+def text_score(grammar: Grammar, clauses: list[tuple[str, float]]) -> float:
+    """From 0 to 1, by the weight of the clauses."""
+    return 1 / (1 + math.exp(-grammar.level - grammar.slope * total_weight(grammar, clauses)))
+
+
+def _fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and level of the logistic curve from weights to labels, by Newton's
+    method; a small penalty keeps them finite where the labels are told apart."""
+    inputs = np.stack([weights, np.ones(len(weights))], 1)
+    penalty = np.diag([1.0, 0.01])
+    curve = np.zeros(2)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-inputs @ curve))
+        slope = inputs.T @ (toxic - chance) - penalty @ curve
+        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + penalty
+        curve += np.clip(np.linalg.solve(bend, slope), -2, 2)
+    return max(float(curve[0]), 0.0), float(curve[1])
 
 
 def _odds(toxic: float, n_toxic: float, other: float, n_other: float) -> float:
@@ -245,7 +267,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Gramma
     def readings(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         read = clause_reader(shared.value)
         for texts in batches:
-            yield texts.map(lambda text: list(read(text)))
+            yield texts.map(lambda text: list({said for said, _ in read(text)}))
 
     read = sample.select("toxic", F.explode_outer(readings("text")).alias("said")).groupBy("said", "toxic").count().collect()
     seen = {(row.said, row.toxic): row["count"] for row in read}
@@ -255,10 +277,21 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Gramma
         # How this reading differs from the odds that its words have by themselves.
         learned = min(_odds(toxic, n_toxic, other, n_other) - least_weight(n_other), 0.0)
         weights[said] = (learned * (toxic + other) + prior(said) * PRIOR_TEXTS) / (toxic + other + PRIOR_TEXTS)
-    shares = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
-    base = math.log(shares / (1 - shares))
-    clean = base + _odds(seen.get((None, 1), 0), n_toxic, seen.get((None, 0), 0), n_other)
-    return replace(grammar, readings=weights, base=base, clean=min(clean, 0.0))
+    grammar = replace(grammar, readings=weights)
+    shared_weights = sample.sparkSession.sparkContext.broadcast(grammar)
+
+    @F.pandas_udf("double")
+    def weighed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        read = clause_reader(shared_weights.value)
+        for texts in batches:
+            yield texts.map(lambda text: total_weight(shared_weights.value, read(text))).astype("float64")
+
+    known = np.array(sample.select(weighed("text"), "toxic").collect(), float)
+    slope, level = _fit_curve(known[:, 0], known[:, 1])
+    # The sample may hold another share of toxic texts than the labels do.
+    share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    level += math.log(share / (1 - share)) - math.log(n_toxic / n_other)
+    return replace(grammar, slope=slope, level=level)
 
 
 def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
