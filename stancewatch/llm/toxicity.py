@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancewatch.llm.common import bounded_batches, materialize
-from stancewatch.operators.common import keep_first
 
-# Labelled texts to learn from, of each label: those with the lowest hashes of doc_id.
+# About how many labelled texts to learn from, of each label, drawn by hashes of doc_id.
 SAMPLE_ROWS = 10_000
+DRAWS = 1 << 20
 # A learned insult has at least this weight (less where few texts are labelled), in
 # this many different surroundings.
 LEAST_WEIGHT = 2.5
@@ -200,9 +200,11 @@ def least_weight(n_other: int) -> float:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Labelled texts: at most ``rows`` of each label."""
+    """Labelled texts: about ``rows`` of each label, or all if there are fewer."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = keep_first(known, ["toxic"], [F.xxhash64("doc_id"), F.col("doc_id")], rows)
+    sizes = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    drawn = [F.when(F.col("toxic") == label, DRAWS * rows // size) for label, size in sizes.items()]
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)) < F.coalesce(*drawn, F.lit(0)))
     texts = docs.where("text is not null").select("doc_id", "text")
     return materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
 
@@ -248,7 +250,7 @@ def _learn_insults(sample: DataFrame, n_toxic: int, n_other: int) -> dict[str, f
 
 def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Grammar:
     """Learn a grammar from the texts of ``docs`` that ``labels`` marks as toxic (1)
-    or not (0), at most ``rows`` of each.
+    or not (0), about ``rows`` of each at most.
 
     Null labels and texts are left out, and a doc_id with several labels counts as
     toxic if one of them says so.  Without texts of both kinds only threats are

@@ -22,7 +22,7 @@ def test_clauses_are_read_as_a_whole():
     assert read("kill the process") == read("") == read("idiotic") == []
     assert read("fooled again") == [("insult", 6.0)]
     scores = [toxicity.text_score(GRAMMAR, read(text)) for text in ("fine", "not an idiot", "an idiot", "you idiot")]
-    assert scores == sorted(set(scores)) and scores[1] < 0.5 < scores[2]
+    assert scores[0] == scores[1] < 0.5 < scores[2] < scores[3]
 
 
 def test_insults_are_learned_from_labels(spark):
