@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancewatch import schemas
-from stancewatch.operators import approval, classifier, evaluation, monitoring, scoring, search
+from stancewatch.operators import approval, classifier, evaluation, monitoring, names, scoring, search
 from stancewatch.operators import posts as posts_ops
-from stancewatch.plans import ingest, refresh
+from stancewatch.plans import history, ingest, refresh
 from stancewatch.session import use_utc, work_dir
 from stancewatch.sources import tables as src
 from stancewatch.sources import views
@@ -226,6 +226,14 @@ def watchlist_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.watchlist_name_conflicts(_watchlist(spark, tables_dir))
 
 
+def candidate_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.candidate_aliases(_watchlist(spark, tables_dir), _posts(spark, tables_dir))
+
+
+def missed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.missed_mentions(_raw(spark, tables_dir), _watchlist(spark, tables_dir), _posts(spark, tables_dir))
+
+
 # --- store monitoring ------------------------------------------------------
 
 
@@ -391,6 +399,20 @@ def recurring_refresh(spark: SparkSession, tables_dir: str, state_dir: str | Non
     )
 
 
+def live_run_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What each three-hourly run would have stored.  The store and the summary
+    stay in ``state_dir``, by default a fresh folder."""
+    state = state_dir or work_dir(spark, "run-history")
+    store = _store(spark, tables_dir, f"{state}/posts")
+    return history.live_run_history(
+        _raw(spark, tables_dir),
+        _watchlist(spark, tables_dir),
+        _lexicons(spark, tables_dir),
+        store,
+        ServingTable(spark, f"{state}/summary"),
+    )
+
+
 # --- streams ---------------------------------------------------------------
 # Each job reads its landed table as a file stream, runs every available
 # micro-batch to completion (a scheduler would start the same query with a

@@ -65,8 +65,11 @@ def watchlist_entry(watchlist: DataFrame, query_rank: int = 0) -> tuple[str, str
     return row["query"], row["candidate"]
 
 
-def finish_batch(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -> DataFrame:
-    """One row per key is assumed.  Drop stored keys, score, add the month.
+def finish_batch(
+    rows: DataFrame, lexicons: Lexicons, store: PostStore | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per key is assumed.  Drop stored keys, score, add the month; the
+    columns named in ``keep`` stay too.
 
     The keyed batch is checkpointed (a reliable copy in the shared checkpoint
     folder) first: the store probe and scoring each read it twice, and
@@ -79,7 +82,7 @@ def finish_batch(rows: DataFrame, lexicons: Lexicons, store: PostStore | None) -
     if store is not None:
         rows = store.new_rows(rows)
     scored = with_scores(rows, "pk", "text", lexicons.lexicon, lexicons.modifiers)
-    return scored.select(*schemas.POST_COLUMNS)
+    return scored.select(*schemas.POST_COLUMNS, *keep)
 
 
 def live_candidates(raw_posts: DataFrame, watchlist: DataFrame, n: int = LIVE_CAP) -> DataFrame:
