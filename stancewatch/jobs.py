@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancewatch import schemas
-from stancewatch.operators import approval, classifier, evaluation, monitoring, names, scoring, search
+from stancewatch.operators import approval, classifier, evaluation, monitoring, names, scoring, search, terms
 from stancewatch.operators import posts as posts_ops
-from stancewatch.plans import history, ingest, refresh
+from stancewatch.plans import history, ingest, refetches, refresh
 from stancewatch.session import use_utc, work_dir
 from stancewatch.sources import tables as src
 from stancewatch.sources import views
@@ -84,6 +84,14 @@ def weekly_approval_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approval.weekly_approval_change(_posts(spark, tables_dir))
 
 
+def approval_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approval.approval_margin(_posts(spark, tables_dir))
+
+
+def stance_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.stance_terms(_posts(spark, tables_dir))
+
+
 # --- inputs ----------------------------------------------------------------
 
 
@@ -257,6 +265,10 @@ def top_posts_per_candidate_day(spark: SparkSession, tables_dir: str) -> DataFra
     return monitoring.top_posts_per_candidate_day(_posts(spark, tables_dir))
 
 
+def mention_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.mention_bursts(_posts(spark, tables_dir))
+
+
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.author_activity(_posts(spark, tables_dir))
 
@@ -399,6 +411,21 @@ def recurring_refresh(spark: SparkSession, tables_dir: str, state_dir: str | Non
     )
 
 
+def summary_revisions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What a recurring run changes in the published summary.  With a ``state_dir``
+    the summary that earlier runs left there is the old one."""
+    state = state_dir or work_dir(spark, "revisions")
+    old = approval.build_summary(_store(spark, tables_dir, f"{state}/posts").read()).checkpoint(eager=True)
+    return approval.summary_revisions(old, recurring_refresh(spark, tables_dir, state))
+
+
+def approval_latest_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir)
+    return refetches.approval_latest_votes(
+        _raw(spark, tables_dir), _watchlist(spark, tables_dir), _lexicons(spark, tables_dir), store
+    )
+
+
 def live_run_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """What each three-hourly run would have stored.  The store and the summary
     stay in ``state_dir``, by default a fresh folder."""
@@ -417,6 +444,8 @@ def live_run_history(spark: SparkSession, tables_dir: str, state_dir: str | None
 # Each job reads its landed table as a file stream, runs every available
 # micro-batch to completion (a scheduler would start the same query with a
 # processing-time trigger instead) and returns the table the stream wrote.
+# Progress and results stay in ``state_dir``: a job called again with the same one
+# goes on where it stopped.  By default each call starts afresh.
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,69 +459,73 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir)
+def stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "stream-ingest")
+    store = _store(spark, tables_dir, f"{state}/posts")
     _await(
         feeds.stream_ingest(
             _landed(spark, tables_dir),
             _watchlist(spark, tables_dir),
             _lexicons(spark, tables_dir),
             store,
-            work_dir(spark, "stream-ingest-checkpoint"),
+            f"{state}/progress",
         )
     )
     return store.appended()
 
 
-def stream_refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, tables_dir)
-    serving = ServingTable(spark, work_dir(spark, "serving"))
+def stream_refresh_summary(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "stream-refresh")
+    store = _store(spark, tables_dir, f"{state}/posts")
+    serving = ServingTable(spark, f"{state}/summary")
     _await(
         feeds.stream_ingest(
             _landed(spark, tables_dir),
             _watchlist(spark, tables_dir),
             _lexicons(spark, tables_dir),
             store,
-            work_dir(spark, "stream-refresh-checkpoint"),
+            f"{state}/progress",
             serving=serving,
-            sums=VersionedTable(spark, work_dir(spark, "day-sums")),
+            sums=VersionedTable(spark, f"{state}/day-sums"),
         )
     )
     return serving.read()
 
 
-def stream_backfill_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_backfill_responses(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    store = _store(spark, tables_dir)
+    state = state_dir or work_dir(spark, "stream-backfill")
+    store = _store(spark, tables_dir, f"{state}/posts")
     responses = feeds.read_saved_responses(spark, _table(tables_dir, "search_responses"))
-    r, staged = _backfill_range(spark, tables_dir), work_dir(spark, "archive-staging")
-    _await(feeds.stage_backfill(responses, r, staged, work_dir(spark, "stream-backfill-checkpoint")))
-    return feeds.store_staged(spark, staged, r, _lexicons(spark, tables_dir), store)
+    r, staged = _backfill_range(spark, tables_dir), f"{state}/archive"
+    _await(feeds.stage_backfill(responses, r, staged, f"{state}/progress"))
+    feeds.store_staged(spark, staged, r, _lexicons(spark, tables_dir), store)
+    return store.appended()
 
 
-def stream_first_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = work_dir(spark, "first-landings")
-    _await(feeds.stream_first_landings(_landed(spark, tables_dir), target, work_dir(spark, "first-landings-checkpoint")))
-    return spark.read.schema(schemas.RAW_POSTS).parquet(target)
+def stream_first_landings(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "first-landings")
+    _await(feeds.stream_first_landings(_landed(spark, tables_dir), f"{state}/landings", f"{state}/progress"))
+    return spark.read.schema(schemas.RAW_POSTS).parquet(f"{state}/landings")
 
 
-def stream_validate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = work_dir(spark, "quarantine")
-    _await(feeds.stream_validate_landings(_landed(spark, tables_dir), target, work_dir(spark, "quarantine-checkpoint")))
-    return spark.read.parquet(target)
+def stream_validate_landings(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "quarantine")
+    _await(feeds.stream_validate_landings(_landed(spark, tables_dir), f"{state}/landings", f"{state}/progress"))
+    return spark.read.parquet(f"{state}/landings")
 
 
-def stream_late_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = work_dir(spark, "late-monitor")
-    _await(feeds.stream_late_monitor(_landed(spark, tables_dir), target, work_dir(spark, "late-monitor-checkpoint")))
-    return feeds.latest_version(spark, target)
+def stream_late_monitor(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "late-monitor")
+    _await(feeds.stream_late_monitor(_landed(spark, tables_dir), f"{state}/days", f"{state}/progress"))
+    return feeds.latest_version(spark, f"{state}/days")
 
 
-def stream_daily_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = work_dir(spark, "mention-log")
+def stream_daily_mentions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "daily-mentions")
     _await(
         feeds.stream_daily_mentions(
-            _landed(spark, tables_dir), _watchlist(spark, tables_dir), log, work_dir(spark, "mention-checkpoint")
+            _landed(spark, tables_dir), _watchlist(spark, tables_dir), f"{state}/log", f"{state}/progress"
         )
     )
-    return feeds.daily_mentions(spark, log)
+    return feeds.daily_mentions(spark, f"{state}/log")

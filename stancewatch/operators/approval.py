@@ -54,6 +54,10 @@ DAILY_COLUMNS = [
 ]
 FRAME_COLUMNS = DAILY_COLUMNS + ["time_frame"]
 # Stored per-day weights: exact, and wide enough for any realistic day.
+# Standard errors in 95 % of a normal distribution, to each side.
+NORMAL_95 = 1.96
+LEAST_ERROR = 0.000001
+
 DAY_WEIGHT = WEIGHT_DECIMAL
 
 
@@ -271,6 +275,41 @@ def monthly_approval(posts: DataFrame) -> DataFrame:
     return _rollup(collapse_days(posts), month_start(F.col("date")), "month_year")
 
 
+def approval_margin(posts: DataFrame) -> DataFrame:
+    """Monthly approval with its margin of error, from the spread of its days.
+
+    Approval is a ratio of two sums over days, so its standard error comes from how
+    far each day's approving votes are from that ratio of the day's votes.  ``low``
+    and ``high`` span 95 %; a month of one day has no error to tell."""
+    month = Window.partitionBy("candidate", "month_year")
+    approval = F.try_divide(F.sum("approve_votes").over(month).cast("double"), F.sum("total_votes").over(month).cast("double"))
+    days = collapse_days(posts).withColumn("month_year", month_start(F.col("date"))).withColumn("approval", approval)
+    off = F.col("approve_votes") - F.col("approval") * F.col("total_votes")
+    n = F.col("n_days")
+    spread = F.sqrt(F.try_divide(n, n - 1) * F.col("squares"))
+    error = F.try_divide(spread, F.abs("total").cast("double"))
+    return (
+        days.groupBy("candidate", "month_year")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.first("approval").alias("approval"),
+            F.sum(off * off).alias("squares"),
+            F.sum("total_votes").alias("total"),
+        )
+        # What is left of days that agree exactly is rounding.
+        .withColumn("std_error", F.when(error < LEAST_ERROR, 0.0).otherwise(error))
+        .select(
+            "candidate",
+            "month_year",
+            "n_days",
+            "approval",
+            "std_error",
+            (F.col("approval") - NORMAL_95 * F.col("std_error")).alias("low"),
+            (F.col("approval") + NORMAL_95 * F.col("std_error")).alias("high"),
+        )
+    )
+
+
 def all_time_frames(posts: DataFrame) -> DataFrame:
     """Daily, weekly and monthly approval stacked and tagged by time frame;
     columns a grain lacks are null, and in period rows ``votes`` holds the
@@ -364,6 +403,45 @@ def summary_from_day_sums(sums: DataFrame) -> DataFrame:
     return summary_from_frames(frames_from_day_table(day_table_from_sums(sums)))
 
 
+def summary_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What differs between two versions of the summary: one row per key that only one
+    side has, or whose values differ in any column; nulls are equal to nulls."""
+    sides = [side.select("pk", F.struct(*FRAME_COLUMNS).alias(name)) for side, name in ((old, "old"), (new, "new"))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    either = F.coalesce("new", "old")
+    return (
+        sides[0]
+        .join(sides[1], "pk", "full_outer")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "pk",
+            change.alias("change"),
+            *(either[name].alias(name) for name in ("candidate", "date", "time_frame")),
+            *(
+                F.col(f"{side}.{column}").alias(f"{side}_{name}")
+                for column, name in (("votes", "votes"), ("votes_opinion_pct", "pct"))
+                for side in ("old", "new")
+            ),
+        )
+    )
+
+
+def approval_change(first: DataFrame, latest: DataFrame) -> DataFrame:
+    """Monthly approval over two versions of the same posts, next to each other."""
+    sides = [
+        monthly_approval(posts).select(
+            "candidate", "month_year", F.col("total_votes").alias(f"{name}_votes"), F.col("votes_opinion_pct").alias(f"{name}_pct")
+        )
+        for posts, name in ((first, "first"), (latest, "latest"))
+    ]
+    return (
+        sides[0]
+        .join(sides[1], ["candidate", "month_year"], "full_outer")
+        .select("candidate", "month_year", "first_votes", "latest_votes", "first_pct", "latest_pct")
+        .withColumn("change", F.col("latest_pct") - F.col("first_pct"))
+    )
+
+
 def check_summary_keys(summary: DataFrame) -> DataFrame:
     """Keys that occur more than once; publishing must stop on any row."""
     return summary.groupBy("pk").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

@@ -169,6 +169,24 @@ ALL_TIME_FRAMES_SQL = _CHAIN + "SELECT * FROM frames"
 
 BUILD_SUMMARY_SQL = _CHAIN + "SELECT * FROM summary"
 
+APPROVAL_MARGIN_SQL = f"""
+WITH days AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month_year FROM ({COLLAPSE_DAYS_SQL})),
+sums AS (
+    SELECT candidate, month_year, COUNT(*) AS n_days, SUM(approve_votes)::DOUBLE AS a, SUM(total_votes)::DOUBLE AS t
+    FROM days GROUP BY ALL
+), errors AS (
+    SELECT s.candidate, s.month_year, n_days, t, CASE WHEN t <> 0 THEN a / t END AS approval,
+           SUM(CASE WHEN t <> 0 THEN pow(approve_votes - a / t * total_votes, 2) END) AS squares
+    FROM sums s JOIN days d ON s.candidate = d.candidate AND s.month_year = d.month_year
+    GROUP BY s.candidate, s.month_year, n_days, a, t
+), spread AS (
+    SELECT *, CASE WHEN n_days > 1 THEN sqrt(n_days / (n_days - 1) * squares) / abs(t) END AS e FROM errors
+)
+SELECT candidate, month_year, n_days, approval, CASE WHEN e < 0.000001 THEN 0 ELSE e END AS std_error,
+       approval - 1.96 * std_error AS low, approval + 1.96 * std_error AS high
+FROM spread
+"""
+
 CHECK_SUMMARY_KEYS_SQL = _CHAIN + """
 SELECT pk, COUNT(*)::BIGINT AS n FROM summary GROUP BY pk HAVING COUNT(*) > 1
 """

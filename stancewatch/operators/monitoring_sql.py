@@ -65,7 +65,7 @@ GROUP BY ALL
 
 FILTERED_OUT_SHARE_SQL = f"""
 SELECT candidate, {_UTC_DATE} AS date,
-       SUM(votes)::BIGINT AS votes_all,
+       COALESCE(SUM(votes), 0)::BIGINT AS votes_all,
        COALESCE(SUM(votes) FILTER (WHERE polarity = 0), 0)::BIGINT AS votes_neutral,
        COALESCE(SUM(votes) FILTER (WHERE polarity != 0 AND subjectivity >= 0.5), 0)::BIGINT AS votes_subjective,
        COALESCE(SUM(votes) FILTER (WHERE polarity IS NULL OR (polarity != 0 AND subjectivity IS NULL)), 0)::BIGINT
@@ -75,6 +75,24 @@ FROM posts WHERE candidate IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY ALL
 """
 
+MENTION_BURSTS_SQL = f"""
+WITH days AS (
+    SELECT candidate, {_UTC_DATE} AS date, COUNT(*) AS n_posts
+    FROM posts WHERE candidate IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+), calendar AS (
+    SELECT candidate, UNNEST(generate_series(MIN(date), MAX(date), INTERVAL 1 DAY))::DATE AS date FROM days GROUP BY candidate
+), filled AS (
+    SELECT candidate, date, COALESCE(n_posts, 0) AS n_posts,
+           AVG(COALESCE(n_posts, 0)) OVER w AS mean_before, COUNT(*) OVER w AS days_before
+    FROM calendar LEFT JOIN days USING (candidate, date)
+    WINDOW w AS (PARTITION BY candidate ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT candidate, date, n_posts, mean_before,
+       (SELECT pk FROM posts p WHERE p.candidate = f.candidate AND {_UTC_DATE} = f.date
+        ORDER BY votes DESC NULLS LAST, pk LIMIT 1) AS top_pk
+FROM filled f WHERE days_before = 28 AND n_posts >= 10 AND n_posts > 3 * mean_before
+"""
+
 STORE_INTEGRITY_CHECK_SQL = f"""
 SELECT pk, rule FROM (
     SELECT pk, 'pk_mismatch' AS rule FROM posts

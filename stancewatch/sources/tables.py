@@ -7,6 +7,8 @@ nulls.  The check reads only file metadata.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,14 +50,44 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise SchemaMismatch(f"{path}: expected {schema.simpleString()}, found {found.simpleString()}")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a table by its declared schema.  CSV files need a header, and their
-    columns are found by name in any order; a missing one fails."""
-    check_schema(spark, path, schema, fmt)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header line by the names of their columns, in any order.
+
+    Cells keep what they hold: line breaks of any kind, doubled quotes, backslashes and
+    outer white space.  An empty cell is null, a quoted empty one is an empty text.  A
+    header that lacks a declared column, or has it twice, raises
+    :class:`SchemaMismatch`."""
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header is not None and header[0].endswith("\r") else "\n"
+    # The reader takes quoted empty cells for nulls unless they have a text of their own.
+    empty = uuid.uuid4().hex
+    cells = spark.read.csv(
+        path,
+        header=True,
+        multiLine=True,
+        lineSep=line_end,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        emptyValue=empty,
+        enforceSchema=False,
+    )
+    missing = [name for name in schema.names if cells.columns.count(name) != 1]
+    if missing:
+        raise SchemaMismatch(f"{path}: the header must have {', '.join(missing)} once, found {', '.join(cells.columns)}")
+
+    def cell(field: T.StructField):
+        value = F.col(f"`{field.name}`")
+        return F.when(value == empty, F.lit("")).otherwise(value).cast(field.dataType).alias(field.name)
+
+    return cells.select(*map(cell, schema.fields))
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table by its declared schema; for CSV see :func:`read_csv`."""
     if fmt == "csv":
-        texts = spark.read.options(**options).csv(path, header=True)
-        return texts.select(*(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in schema.fields))
-    return spark.read.schema(schema).options(**options).format(fmt).load(path)
+        return read_csv(spark, path, schema)
+    check_schema(spark, path, schema, fmt)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def scan_raw_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -109,14 +141,23 @@ def with_terms(watchlist: DataFrame) -> DataFrame:
 
 def load_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Candidate and query pairs in workbook order, with each query's terms."""
-    options = {"header": "true"} if fmt == "csv" else {}
-    return with_terms(read_declared(spark, path, schemas.WATCHLIST, fmt, **options))
+    return with_terms(read_declared(spark, path, schemas.WATCHLIST, fmt))
 
 
 def load_labeled_sample(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Hand-labeled texts, values unchanged (line breaks and nulls kept)."""
-    options = {"header": "true", "multiLine": "true", "escape": '"'} if fmt == "csv" else {}
-    return read_declared(spark, path, schemas.LABELED_SAMPLE, fmt, **options)
+    return read_declared(spark, path, schemas.LABELED_SAMPLE, fmt)
+
+
+def import_sheets(spark: SparkSession, watchlist: str, labeled_sample: str) -> DataFrame:
+    """The rows of both workbooks from their CSV exports, in one table: which ``sheet``,
+    its row number, the candidate or label (``name``) and the query or text
+    (``content``), all as written."""
+    listed = read_csv(spark, watchlist, schemas.WATCHLIST)
+    labeled = read_csv(spark, labeled_sample, schemas.LABELED_SAMPLE)
+    return listed.selectExpr("'watchlist' AS sheet", "query_rank AS row_no", "candidate AS name", "query AS content").unionAll(
+        labeled.selectExpr("'labeled_sample'", "row_id", "correct_sentiment", "text")
+    )
 
 
 def load_lexicon(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

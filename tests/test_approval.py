@@ -17,6 +17,7 @@ ORACLES = {
     "monthly_approval": approval_sql.MONTHLY_APPROVAL_SQL,
     "all_time_frames": approval_sql.ALL_TIME_FRAMES_SQL,
     "build_summary": approval_sql.BUILD_SUMMARY_SQL,
+    "approval_margin": approval_sql.APPROVAL_MARGIN_SQL,
     "check_summary_keys": approval_sql.CHECK_SUMMARY_KEYS_SQL,
     "approval_trend_7day": approval_sql.APPROVAL_TREND_7DAY_SQL,
     "weekly_approval_change": approval_sql.WEEKLY_APPROVAL_CHANGE_SQL,
@@ -30,7 +31,7 @@ def test_matches_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, ORACLES[name])
 
 
-@pytest.mark.parametrize("name", ["daily_approval", "build_summary", "summary_consistency_check"])
+@pytest.mark.parametrize("name", ["daily_approval", "approval_margin", "build_summary", "summary_consistency_check"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, ORACLES[name])
 

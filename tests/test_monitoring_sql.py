@@ -12,6 +12,7 @@ ORACLES = {
     "top_authors": m.TOP_AUTHORS_SQL,
     "polarity_histogram": m.POLARITY_HISTOGRAM_SQL,
     "filtered_out_share": m.FILTERED_OUT_SHARE_SQL,
+    "mention_bursts": m.MENTION_BURSTS_SQL,
     "store_integrity_check": m.STORE_INTEGRITY_CHECK_SQL,
     "validate_raw_posts": m.VALIDATE_RAW_POSTS_SQL,
     "compose_texts": m.COMPOSE_TEXTS_SQL,

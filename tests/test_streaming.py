@@ -118,3 +118,50 @@ def test_incremental_summary_equals_full_recompute(spark, data_root, feed, tmp_p
     assert len(sums.versions()) == 3
     cols = schemas.SUMMARY_COLUMNS
     assert _rows(serving.read(), cols) == _rows(approval.build_summary(store.read()), cols)
+
+
+STREAMS = [
+    "stream_ingest",
+    "stream_refresh_summary",
+    "stream_backfill_responses",
+    "stream_first_landings",
+    "stream_validate_landings",
+    "stream_late_monitor",
+    "stream_daily_mentions",
+]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_jobs_go_on_where_they_stopped(spark, data_root, tmp_path, name):
+    """The feed lands in two parts with a stop between them."""
+    source = os.path.join(data_root, "sf0.001")
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for table in ("posts", "watchlist", "lexicon", "modifiers"):
+        os.symlink(f"{source}/{table}.parquet", tables / f"{table}.parquet")
+    run, state = getattr(jobs, name), str(tmp_path / "state")
+    for start in (0, 1):
+        for table in ("raw_posts", "search_responses"):
+            _land(tables / f"{table}.parquet", pq.read_table(f"{source}/{table}.parquet"), 2, start, start + 1)
+        found = run(spark, str(tables), state)
+    expected = run(spark, source)
+    assert _rows(found, expected.columns) == _rows(expected, expected.columns)
+    again = run(spark, str(tables), state)
+    assert _rows(again, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_mentions_of_a_new_checkpoint_replace_the_old(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    wl = src.load_watchlist(spark, src.table_path(tables, "watchlist"))
+    log = str(tmp_path / "log")
+    for checkpoint in ("a", "b"):
+        landed = feeds.read_landed_posts(spark, src.table_path(tables, "raw_posts"))
+        feeds.stream_daily_mentions(landed, wl, log, str(tmp_path / checkpoint)).awaitTermination()
+    expected = jobs.stream_daily_mentions(spark, tables)
+    assert _rows(feeds.daily_mentions(spark, log), expected.columns) == _rows(expected, expected.columns)
+
+
+def test_landed_files_must_fit_the_schema(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "landed"))
+    with pytest.raises(src.SchemaMismatch):
+        feeds.read_landed_posts(spark, str(tmp_path / "landed"))
