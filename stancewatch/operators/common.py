@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stancewatch.session import broadcast_if_small, checkpoint_dir
+
 
 def keep_first(df: DataFrame, partition_by: list[str], order_by: list[Column], n: int = 1, rank_col: str | None = None) -> DataFrame:
     """Rows ranked 1..n per group in a stated order.
@@ -19,28 +21,24 @@ def keep_first(df: DataFrame, partition_by: list[str], order_by: list[Column], n
     return ranked if rank_col else ranked.drop(name)
 
 
-def global_position(df: DataFrame, order_by: list[Column], name: str = "pos") -> DataFrame:
-    """1-based position of every row in a total order, without funnelling the
-    table through one task.
+def distinct_in_order(df: DataFrame, order_by: list[Column], keep: list[str], name: str = "pos") -> DataFrame:
+    """The distinct rows of ``df`` in a total order over all its columns, as the
+    columns in ``keep`` and their 1-based position, without funnelling the table
+    through one task.
 
-    Rows are range-partitioned and sorted by the order; each row gets its rank
-    inside its partition, and the partition's offset is the running sum of the
-    row counts of the partitions before it (a table of one row per partition,
-    broadcast back).  ``order_by`` must make the order total.
-    """
-    pid = "_pid"
-    sorted_df = df.repartitionByRange(*order_by).withColumn(pid, F.spark_partition_id())
-    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy(pid).orderBy(*order_by)))
-    counts = local.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        pid,
-        (F.sum("_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    return (
-        local.join(F.broadcast(offsets), pid)
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
-        .drop(pid, "_local", "_offset")
-    )
+    Rows are shuffled once, by range: equal rows meet in one partition, where they are
+    dropped and the rest is sorted.  Only the kept columns are stored; a row's position
+    is its place in its partition plus the rows in the partitions before it."""
+    checkpoint_dir(df.sparkSession)
+    rows = df.repartitionByRange(*order_by).distinct().sortWithinPartitions(*order_by)
+    rows = rows.withColumn("_row", F.monotonically_increasing_id()).select(*keep, "_row").checkpoint(eager=True)
+    # The partition is in the bits above these.
+    part = F.shiftright("_row", 33)
+    parts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    return rows.join(F.broadcast(parts), part == F.col("_part")).select(position.alias(name), *keep)
 
 
 def with_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
@@ -78,8 +76,6 @@ def stored_matches(table: DataFrame, batch: DataFrame, keys: list[str], null_saf
     stream past them in a semi join, so the table is scanned but never
     shuffled; dynamic partition pruning can skip partitions the batch lacks.
     """
-    from stancewatch.session import broadcast_if_small
-
     probe = broadcast_if_small(batch.select(*keys)).alias("_probe")
     return table.alias("_table").join(probe, _key_match("_table", "_probe", keys, null_safe), "left_semi")
 
@@ -89,8 +85,6 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: list[str], null_safe:
     test.  The few stored matches are found
     with :func:`stored_matches`, stored, and anti-joined.  ``batch``
     is read twice, so pass a materialized one."""
-    from stancewatch.session import broadcast_if_small
-
     found = stored_matches(table.select(*keys), batch, keys, null_safe).checkpoint(eager=True)
     hits = broadcast_if_small(found).alias("_hits")
     return batch.alias("_batch").join(hits, _key_match("_batch", "_hits", keys, null_safe), "left_anti").select(*batch.columns)

@@ -23,6 +23,7 @@ from stancewatch.functions.labels import (
 from stancewatch.functions.numeric import rounded_ratio, safe_share
 from stancewatch.operators.common import attach_row
 from stancewatch.operators.scoring import with_scores
+from stancewatch.session import checkpoint_dir
 
 THREE_LABELS = (POSITIVE, NEGATIVE, NEUTRAL)
 
@@ -84,14 +85,17 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 def _roc(scored: DataFrame, score: str) -> DataFrame:
     """Cumulative true and false positives per distinct score, high to low,
-    with class totals; a step-0 origin row comes first."""
+    with class totals; a step-0 origin row comes first.
+
+    The counts per score are stored, since the curve reads them three times;
+    the texts are scored once."""
+    checkpoint_dir(scored.sparkSession)
     per_value = scored.groupBy(score).agg(
         F.count(F.when(F.col("y") == 1, F.lit(1))).alias("pos_here"),
         F.count(F.when(F.col("y") == 0, F.lit(1))).alias("neg_here"),
-    )
-    totals = scored.agg(
-        F.count(F.when(F.col("y") == 1, F.lit(1))).alias("P"),
-        F.count(F.when(F.col("y") == 0, F.lit(1))).alias("N"),
+    ).checkpoint(eager=True)
+    totals = per_value.agg(
+        F.coalesce(F.sum("pos_here"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg_here"), F.lit(0)).alias("N")
     )
     down = Window.orderBy(F.col(score).desc())
     running = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stancewatch.functions.text import normalized, tokens
 from stancewatch.functions.time import utc_date_of_epoch
-from stancewatch.operators.common import global_position, keep_first
+from stancewatch.operators.common import distinct_in_order, keep_first
 from stancewatch.session import BROADCAST_BYTES, broadcast_if_small
 
 LIVE_CAP = 250
@@ -142,6 +142,5 @@ def top_per_day(flat_responses: DataFrame, k: int = BACKFILL_CAP) -> DataFrame:
 def sort_posts(flat_responses: DataFrame) -> DataFrame:
     """A backfill's distinct posts in the order that decides which one keeps
     a shared key: score descending, then time, id and content ascending."""
-    posts = distinct_archive_posts(flat_responses)
-    placed = global_position(posts, _archive_order(), "pos")
-    return placed.select("pos", "id", "author", "created_utc", "score")
+    posts = flat_responses.select(*ARCHIVE_POST_FIELDS)
+    return distinct_in_order(posts, _archive_order(), ["id", "author", "created_utc", "score"])
