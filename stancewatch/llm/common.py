@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +64,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def connected_components(
-    links: DataFrame, left: str, right: str, max_rounds: int = 60
+    links: DataFrame,
+    left: str,
+    right: str,
+    max_rounds: int = 60,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Label every node of ``links`` with the smallest node that it reaches.
 
@@ -71,10 +77,10 @@ def connected_components(
     smaller neighbours to the smallest of them.  Both keep what is connected
     connected and shorten paths, so the number of rounds grows with the
     logarithm of the longest path.  Rows of one hot node are only ever reduced
-    to their minimum and joined back, never gathered.
+    to their minimum and joined back, never gathered.  ``keep`` stores each round.
     """
     edges = links.select(F.col(left).alias("u"), F.col(right).alias("v"))
-    edges = materialize(edges.where("u <> v").distinct())
+    edges = keep(edges.where("u <> v").distinct())
     before = None
     for _ in range(max_rounds):
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -83,7 +89,7 @@ def connected_components(
         large = large.where("u <> v").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
-        edges = materialize(
+        edges = keep(
             small.select("u", F.col("m").alias("v"))
             .unionAll(small.select(F.col("v").alias("u"), F.col("m").alias("v")))
             .where("u <> v")

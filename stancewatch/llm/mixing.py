@@ -132,12 +132,16 @@ def mix(
 
 def in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents that ``mix`` takes, whole and as often as it takes them,
-    sorted by their ``position`` in training, an added column.  Rows that share a
-    doc_id are placed alike."""
+    sorted by their position in training, an added last column.  It is called
+    ``position``, with underscores after it if ``docs`` has such a column.  Rows that
+    share a doc_id are placed alike."""
+    name, taken = "position", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
     placed = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max_by("positions", "taken").alias("mixed_at"))
     columns = [docs[name] for name in docs.columns]
     return (
         docs.join(broadcast_if_small(materialize(placed)), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-        .select(*columns, F.explode("mixed_at").alias("position"))
-        .orderBy("position", "doc_id")
+        .select(*columns, F.explode("mixed_at").alias(name))
+        .orderBy(name, "doc_id")
     )

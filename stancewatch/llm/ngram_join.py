@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancewatch.llm.common import bounded_batches, connected_components, materialize
+from stancewatch.llm.common import bounded_batches, connected_components, stored
 from stancewatch.session import broadcast_if_small
 
 WORDS = 5
@@ -164,7 +164,32 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     chosen = texts.join(broadcast_if_small(wanted.distinct()), "doc", "left_semi")
-    return materialize(chosen.mapInArrow(run, "doc long, grams array<long>"))
+    return _kept(chosen.mapInArrow(run, "doc long, grams array<long>"))
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """A step's result as a table.  Its size is then known, so Spark picks the small
+    ones to broadcast without counting them first."""
+    return stored(df, "ngram-join")
+
+
+def _more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels (doc, component) after further links (a, b): only the groups that the
+    links touch are connected anew."""
+    if links.isEmpty():
+        return labels
+
+    def group(name: str) -> Column:
+        return F.coalesce(f"{name}_group", name).alias(name)
+
+    sides = [labels.select(F.col("doc").alias(name), F.col("component").alias(f"{name}_group")) for name in ("a", "b")]
+    groups = links.join(sides[0], "a", "left").join(sides[1], "b", "left").select(group("a"), group("b"))
+    joined = _kept(connected_components(groups, "a", "b", keep=_kept).withColumnRenamed("component", "joined"))
+    known = labels.join(joined, F.col("component") == F.col("node"), "left")
+    new = joined.join(labels, F.col("node") == F.col("doc"), "left_anti")
+    return _kept(
+        known.select("doc", F.coalesce("joined", "component").alias("component")).unionAll(new.select("node", "joined"))
+    )
 
 
 def _fits(a: Column, b: Column, percent: int) -> Column:
@@ -186,7 +211,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, per
 
     total = F.col("size_a") + F.col("size_b")
     # Each differing bit stems from an n-gram that only one of the sets has.
-    promising = materialize(
+    promising = _kept(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where((100 + percent) * (total - differing("bits_a", "bits_b")) >= 2 * percent * total)
@@ -260,11 +285,11 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     document; those without doc_id take no part and have no component.
     """
     docs = bounded_batches(docs)
-    signed = materialize(_signatures(docs, words, percent))
+    signed = _kept(_signatures(docs, words, percent))
     thin = signed.select("doc_id", "n_shingles", "digest")
     known = thin.where("doc_id is not null and digest is not null")
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    standing = materialize(thin.join(classes, "digest", "left"))
+    standing = _kept(thin.join(classes, "digest", "left"))
     copies = standing.where("doc_id <> first").select("doc_id").distinct()
 
     entries = (
@@ -273,16 +298,16 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .select(F.explode("leading").alias("gram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     )
     met = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    met = materialize(met.where("low < high"))
+    met = _kept(met.where("low < high"))
     band = F.floor(F.log(F.col("size")) / F.log(F.lit(BAND * 100 / percent)))
     bands = F.when(F.col("n") > TILE_DOCS, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
-    tiles = materialize(
-        entries.join(broadcast_if_small(met.where("n > 2").select("gram", "n")), "gram")
+    tiles = _kept(
+        entries.join(met.where("n > 2").select("gram", "n"), "gram")
         .select("gram", "doc", "size", F.explode(bands).alias("band"))
     )
     heads = tiles.groupBy("gram", "band").agg(F.min_by(F.struct("doc", "size"), "doc").alias("head"))
-    heads = broadcast_if_small(materialize(heads))
-    pairs = materialize(
+    heads = _kept(heads)
+    pairs = _kept(
         tiles.join(heads, ["gram", "band"])
         .where(F.col("head.doc") < F.col("doc"))
         .where(_fits(F.col("head.size"), F.col("size"), percent))
@@ -290,22 +315,21 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .unionAll(met.where("n = 2").select("low", "high"))
         .distinct()
     )
-    met_docs = broadcast_if_small(
-        tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct()
-    )
-    known = materialize(
+    met_docs = _kept(tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct())
+    known = _kept(
         signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits", "long_bits").join(met_docs, "doc", "left_semi")
     )
-    links = materialize(_linked(docs, pairs, known, words, percent))
-    labels = materialize(connected_components(links, "a", "b"))
+    links = _kept(_linked(docs, pairs, known, words, percent))
+    nothing = links.select(F.col("a").alias("doc"), F.col("a").alias("component")).limit(0)
+    labels = _more_links(nothing, links)
 
     rest = (
         tiles.join(heads, ["gram", "band"])
         .where(F.col("head.doc") < F.col("doc"))
-        .join(broadcast_if_small(labels.withColumnRenamed("node", "doc")), "doc", "left")
+        .join(labels, "doc", "left")
         .select("gram", "band", "doc", F.coalesce("component", "doc").alias("label"))
     )
-    open_tiles = materialize(
+    open_tiles = _kept(
         rest.groupBy("gram", "band")
         .agg(
             F.min("label").alias("low"),
@@ -324,31 +348,30 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other),
     )
     members = (
-        rest.join(broadcast_if_small(open_tiles), ["gram", "band"])
+        rest.join(open_tiles, ["gram", "band"])
         .select("gram", "band", "doc", "label", own.alias("block"), F.explode(meets).alias("at"))
         .join(known.drop("long_bits"), "doc")
     )
-    members = materialize(members)
+    members = _kept(members)
     tile = ["gram", "band", "at"]
     schema = "gram long, band long, at long, a long, b long"
-    tried = materialize(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
-    more = materialize(_linked(docs, tried.select("a", "b").distinct(), known, words, percent))
-    links = links.unionAll(more)
-    labels = materialize(connected_components(links, "a", "b")).withColumnRenamed("node", "doc")
+    tried = _kept(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
+    more = _kept(_linked(docs, tried.select("a", "b").distinct(), known, words, percent))
+    labels = _more_links(labels, more)
 
     # Where a promising pair was none, all others of its tile count.
-    doubtful = tried.join(broadcast_if_small(more), ["a", "b"], "left_anti").select(tile).distinct()
+    doubtful = tried.join(more, ["a", "b"], "left_anti").select(tile).distinct()
     others = (
         members.drop("label")
-        .join(broadcast_if_small(doubtful), tile, "left_semi")
-        .join(broadcast_if_small(labels), "doc", "left")
+        .join(_kept(doubtful), tile, "left_semi")
+        .join(labels, "doc", "left")
         .withColumn("label", F.coalesce("component", "doc"))
         .groupBy(tile)
         .applyInArrow(_pairs(percent, forest=False), schema)
     )
-    untried = materialize(others.select("a", "b").distinct())
-    links = links.unionAll(_linked(docs, untried, known, words, percent))
-    components = connected_components(links, "a", "b")
-    return standing.join(components, F.col("first") == F.col("node"), "left").select(
+    untried = _kept(others.select("a", "b").distinct())
+    if not untried.isEmpty():
+        labels = _more_links(labels, _kept(_linked(docs, untried, known, words, percent)))
+    return standing.join(labels, F.col("first") == F.col("doc"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )
