@@ -33,8 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document taken, in training order."""
-    placed = docs.select(F.struct("doc_id", "position").alias("place"), "text")
+    """Token ids of every document taken, in training order.  The stage before adds
+    the position in training as the last column."""
+    placed = docs.select(F.struct("doc_id", F.col(docs.columns[-1]).alias("position")).alias("place"), "text")
     return (
         bpe.encode(placed, queries.ranks(), key="place")
         .select("place.doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "place.position")
