@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 import numpy as np
@@ -37,6 +38,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Tables that one run makes in the shared checkpoint folder and removes again."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = work_dir(spark, name)
+        self.tables = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once.  Its size is then known, so Spark picks the small tables
+        to broadcast without counting them first."""
+        path = f"{self.folder}/{self.tables}"
+        self.tables += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self) -> None:
+        """Remove the tables, and have Spark let go of what they were made from: it
+        deletes shuffle files only once the driver has collected their references."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        gc.collect()
+        jvm.System.gc()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancewatch.llm.common import bounded_batches, connected_components, stored
+from stancewatch.llm.common import Scratch, bounded_batches, connected_components, stored
 from stancewatch.session import broadcast_if_small
 
 WORDS = 5
@@ -154,7 +154,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame, words: int, scratch: Scratch) -> DataFrame:
     """The whole sets (doc, grams) of the documents in ``wanted`` (doc)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,16 +164,10 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     chosen = texts.join(broadcast_if_small(wanted.distinct()), "doc", "left_semi")
-    return _kept(chosen.mapInArrow(run, "doc long, grams array<long>"))
+    return scratch.keep(chosen.mapInArrow(run, "doc long, grams array<long>"))
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """A step's result as a table.  Its size is then known, so Spark picks the small
-    ones to broadcast without counting them first."""
-    return stored(df, "ngram-join")
-
-
-def _more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _more_links(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """The labels (doc, component) after further links (a, b): only the groups that the
     links touch are connected anew."""
     if links.isEmpty():
@@ -184,10 +178,10 @@ def _more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
 
     sides = [labels.select(F.col("doc").alias(name), F.col("component").alias(f"{name}_group")) for name in ("a", "b")]
     groups = links.join(sides[0], "a", "left").join(sides[1], "b", "left").select(group("a"), group("b"))
-    joined = _kept(connected_components(groups, "a", "b", keep=_kept).withColumnRenamed("component", "joined"))
+    joined = scratch.keep(connected_components(groups, "a", "b", keep=scratch.keep).withColumnRenamed("component", "joined"))
     known = labels.join(joined, F.col("component") == F.col("node"), "left")
     new = joined.join(labels, F.col("node") == F.col("doc"), "left_anti")
-    return _kept(
+    return scratch.keep(
         known.select("doc", F.coalesce("joined", "component").alias("component")).unionAll(new.select("node", "joined"))
     )
 
@@ -197,7 +191,9 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked(
+    docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, percent: int, scratch: Scratch
+) -> DataFrame:
     """The pairs (a, b) that are similar enough."""
 
     def side(name: str) -> DataFrame:
@@ -211,14 +207,14 @@ def _linked(docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, per
 
     total = F.col("size_a") + F.col("size_b")
     # Each differing bit stems from an n-gram that only one of the sets has.
-    promising = _kept(
+    promising = scratch.keep(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where((100 + percent) * (total - differing("bits_a", "bits_b")) >= 2 * percent * total)
         .select("a", "b", total.alias("total"))
     )
     wanted = promising.select(F.col("a").alias("doc")).unionAll(promising.select("b"))
-    sets = _sets(docs, wanted, words)
+    sets = _sets(docs, wanted, words, scratch)
 
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -285,11 +281,12 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     document; those without doc_id take no part and have no component.
     """
     docs = bounded_batches(docs)
-    signed = _kept(_signatures(docs, words, percent))
+    scratch = Scratch(docs.sparkSession, "ngram-join")
+    signed = scratch.keep(_signatures(docs, words, percent))
     thin = signed.select("doc_id", "n_shingles", "digest")
     known = thin.where("doc_id is not null and digest is not null")
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    standing = _kept(thin.join(classes, "digest", "left"))
+    standing = scratch.keep(thin.join(classes, "digest", "left"))
     copies = standing.where("doc_id <> first").select("doc_id").distinct()
 
     entries = (
@@ -298,16 +295,16 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .select(F.explode("leading").alias("gram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     )
     met = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    met = _kept(met.where("low < high"))
+    met = scratch.keep(met.where("low < high"))
     band = F.floor(F.log(F.col("size")) / F.log(F.lit(BAND * 100 / percent)))
     bands = F.when(F.col("n") > TILE_DOCS, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
-    tiles = _kept(
+    tiles = scratch.keep(
         entries.join(met.where("n > 2").select("gram", "n"), "gram")
         .select("gram", "doc", "size", F.explode(bands).alias("band"))
     )
     heads = tiles.groupBy("gram", "band").agg(F.min_by(F.struct("doc", "size"), "doc").alias("head"))
-    heads = _kept(heads)
-    pairs = _kept(
+    heads = scratch.keep(heads)
+    pairs = scratch.keep(
         tiles.join(heads, ["gram", "band"])
         .where(F.col("head.doc") < F.col("doc"))
         .where(_fits(F.col("head.size"), F.col("size"), percent))
@@ -315,13 +312,13 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .unionAll(met.where("n = 2").select("low", "high"))
         .distinct()
     )
-    met_docs = _kept(tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct())
-    known = _kept(
+    met_docs = scratch.keep(tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct())
+    known = scratch.keep(
         signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits", "long_bits").join(met_docs, "doc", "left_semi")
     )
-    links = _kept(_linked(docs, pairs, known, words, percent))
+    links = scratch.keep(_linked(docs, pairs, known, words, percent, scratch))
     nothing = links.select(F.col("a").alias("doc"), F.col("a").alias("component")).limit(0)
-    labels = _more_links(nothing, links)
+    labels = _more_links(nothing, links, scratch)
 
     rest = (
         tiles.join(heads, ["gram", "band"])
@@ -329,7 +326,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .join(labels, "doc", "left")
         .select("gram", "band", "doc", F.coalesce("component", "doc").alias("label"))
     )
-    open_tiles = _kept(
+    open_tiles = scratch.keep(
         rest.groupBy("gram", "band")
         .agg(
             F.min("label").alias("low"),
@@ -352,26 +349,29 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .select("gram", "band", "doc", "label", own.alias("block"), F.explode(meets).alias("at"))
         .join(known.drop("long_bits"), "doc")
     )
-    members = _kept(members)
+    members = scratch.keep(members)
     tile = ["gram", "band", "at"]
     schema = "gram long, band long, at long, a long, b long"
-    tried = _kept(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
-    more = _kept(_linked(docs, tried.select("a", "b").distinct(), known, words, percent))
-    labels = _more_links(labels, more)
+    tried = scratch.keep(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
+    more = scratch.keep(_linked(docs, tried.select("a", "b").distinct(), known, words, percent, scratch))
+    labels = _more_links(labels, more, scratch)
 
     # Where a promising pair was none, all others of its tile count.
     doubtful = tried.join(more, ["a", "b"], "left_anti").select(tile).distinct()
     others = (
         members.drop("label")
-        .join(_kept(doubtful), tile, "left_semi")
+        .join(scratch.keep(doubtful), tile, "left_semi")
         .join(labels, "doc", "left")
         .withColumn("label", F.coalesce("component", "doc"))
         .groupBy(tile)
         .applyInArrow(_pairs(percent, forest=False), schema)
     )
-    untried = _kept(others.select("a", "b").distinct())
+    untried = scratch.keep(others.select("a", "b").distinct())
     if not untried.isEmpty():
-        labels = _more_links(labels, _kept(_linked(docs, untried, known, words, percent)))
-    return standing.join(labels, F.col("first") == F.col("doc"), "left").select(
+        labels = _more_links(labels, scratch.keep(_linked(docs, untried, known, words, percent, scratch)), scratch)
+    grouped = standing.join(labels, F.col("first") == F.col("doc"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )
+    grouped = stored(grouped, "ngram-groups")
+    scratch.remove()
+    return grouped
