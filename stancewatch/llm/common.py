@@ -51,7 +51,8 @@ class Scratch:
         to broadcast without counting them first."""
         path = f"{self.folder}/{self.tables}"
         self.tables += 1
-        df.write.parquet(path)
+        # Small row groups, as every task of an executor holds one while it writes.
+        df.write.option("parquet.block.size", 32 << 20).parquet(path)
         return self.spark.read.parquet(path)
 
     def remove(self) -> None:

@@ -1,12 +1,12 @@
 """Filter URLs by rules, and by trust that spreads over links between hosts.
 
 A rule names a host and the beginning of a path and holds for subdomains too.
-Where no rule fits, the host decides.  Trust starts at the hosts whose pages
-rules allow and follows links; distrust starts at those whose pages rules block
-and follows links backwards, as who links to blocked hosts is suspect.  Both are
-shares from 0 to 1, averaged over links, so neither the size of a host nor the
-number of others that link to it matters.  A host is blocked when distrust
-outweighs trust by enough.
+Where no rule fits, the host decides.  Trust is a PageRank that starts at the hosts
+whose pages rules allow and follows links; distrust starts at those whose pages rules
+block and follows links backwards, as who links to blocked hosts is suspect.  Both are
+judged as shares of the rank that reaches a host from anywhere, so neither the size of
+a host nor the number of its links matters.  A host is blocked when distrust outweighs
+trust by enough.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ THRESHOLD = 0.5
 # An edge between a host and its parent domain counts as so many links.
 PARENT_LINKS = 1
 CHECKPOINT_EVERY = 6
+LEAST_RANK = 1e-12
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -104,39 +105,53 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) after ``rounds`` steps along ``links``.
+    """(host, trust, distrust) by personalised PageRank over ``links``.
 
-    ``seeds`` has host, trust and distrust, the shares of its pages that rules
-    allow and block.  For the rest of its pages, a host takes in each step the
-    damped average trust of the links to it, and the damped average distrust of
-    the links from it.
+    ``seeds`` has host, trust and distrust, the shares of its pages that rules allow
+    and block.  Trust starts at its seeds and is split over a host's links; distrust
+    starts at its own and is split over the links to a host.  Each runs beside a rank
+    that starts at every host alike.  Of what reaches a host over links, the part that
+    stems from seeds is a share from 0 to 1; it holds for the pages without a rule.
+
+    Hosts without links keep what reaches them: passing it back to the seeds, as is
+    usual, would scale all ranks alike and no share would change.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("n_out"))
     into = links.groupBy("target").agg(F.sum("n").alias("n_in"))
     shares = links.join(out, "source").join(into, "target")
     none = F.lit(0.0)
-    rest = seeds.select(F.col("host").alias("to"), (1 - F.col("trust") - F.col("distrust")).alias("rest"))
-    open_share = F.coalesce("rest", F.lit(1.0))
     # Both ways in one table, so that a step reads the step before it only once.
     passed = materialize(
-        shares.select(F.col("source").alias("from"), F.col("target").alias("to"), (F.col("n") / F.col("n_in")).alias("forward"), none.alias("back"))
-        .unionAll(shares.select("target", "source", none, F.col("n") / F.col("n_out")))
+        shares.select(F.col("source").alias("from"), F.col("target").alias("to"), (F.col("n") / F.col("n_out")).alias("forward"), none.alias("back"))
+        .unionAll(shares.select("target", "source", none, F.col("n") / F.col("n_in")))
         .groupBy("from", "to")
-        .agg(F.sum("forward").alias("forward"), F.sum("back").alias("back"))
-        .join(rest, "to", "left")
-        .select("from", "to", (open_share * F.col("forward")).alias("forward"), (open_share * F.col("back")).alias("back"))
+        .agg((damping * F.sum("forward")).alias("forward"), (damping * F.sum("back")).alias("back"))
     )
-    now = start = materialize(seeds.select("host", "trust", "distrust"))
+    ranks = {"trust": "forward", "seen": "forward", "distrust": "back", "seen_back": "back"}
+    known = seeds.select("host", "trust", "distrust").unionAll(passed.select("to", none, none))
+    start = known.groupBy("host").agg(F.max("trust").alias("trust"), F.max("distrust").alias("distrust"))
+    start = materialize(start.withColumns({"seen": F.lit(1.0), "seen_back": F.lit(1.0)}).select("host", *ranks))
+    first = start.select("host", *((1 - damping) * F.col(rank) for rank in ranks)).toDF("host", *ranks)
+    now = first
     for step in range(1, rounds + 1):
-        moved = passed.join(now, F.col("from") == F.col("host")).select(
-            F.col("to").alias("host"),
-            (damping * F.col("forward") * F.col("trust")).alias("trust"),
-            (damping * F.col("back") * F.col("distrust")).alias("distrust"),
-        )
-        now = start.unionAll(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        moved = passed.join(now, F.col("from") == F.col("host"))
+        moved = moved.select(F.col("to").alias("host"), *((F.col(way) * F.col(rank)).alias(rank) for rank, way in ranks.items()))
+        now = first.unionAll(moved).groupBy("host").agg(*(F.sum(rank).alias(rank) for rank in ranks))
         if step % CHECKPOINT_EVERY == 0 or step == rounds:
             now = materialize(now)
-    return now
+
+    def reached(rank: str) -> Column:
+        return F.col(f"now.{rank}") - (1 - damping) * F.col(f"start.{rank}")
+
+    rest = 1 - F.col("start.trust") - F.col("start.distrust")
+
+    def share(rank: str, all_ranks: str) -> Column:
+        # What no link brought is rounding.
+        stems = F.when(reached(all_ranks) > LEAST_RANK, reached(rank) / reached(all_ranks)).otherwise(0.0)
+        return (F.col(f"start.{rank}") + rest * stems).alias(rank)
+
+    both = now.alias("now").join(start.alias("start"), "host")
+    return both.select("host", share("trust", "seen"), share("distrust", "seen_back"))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

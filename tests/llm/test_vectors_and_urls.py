@@ -86,3 +86,34 @@ def test_hosts_that_link_to_blocked_hosts_of_their_size_are_blocked(spark):
     table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
     blocked = {r.page_id for r in url_filter.filter_urls(table, rules).where("verdict = 'block'").collect()}
     assert blocked == {0, 3, 4, 5, 6, 7, 8}
+
+
+def test_trust_is_a_personalised_page_rank(spark):
+    draw = np.random.default_rng(5)
+    n, damping = 12, url_filter.DAMPING
+    counts = draw.integers(1, 5, (n, n)) * (draw.random((n, n)) < 0.2) * (1 - np.eye(n, dtype=int))
+    links = [(f"h{a}", f"h{b}", int(counts[a, b])) for a, b in zip(*np.nonzero(counts))]
+    trust, distrust = np.zeros(n), np.zeros(n)
+    trust[[0, 1]], distrust[[1, 2, 3]] = (1.0, 0.25), (0.5, 1.0, 1.0)
+    linked = {host for a, b, _ in links for host in (a, b)}
+    every = np.array([float(f"h{i}" in linked or trust[i] + distrust[i] > 0) for i in range(n)])
+
+    def share(weights, seeds):
+        """Of what reaches each host over links, the part that stems from the seeds."""
+        step = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+        ranks = []
+        for start in (seeds, every):
+            rank = (1 - damping) * start
+            for _ in range(url_filter.ROUNDS):
+                rank = (1 - damping) * start + damping * rank @ step
+            ranks.append(rank - (1 - damping) * start)
+        return seeds + (1 - trust - distrust) * np.divide(ranks[0], ranks[1], out=np.zeros(n), where=ranks[1] > 1e-12)
+
+    expected = np.stack([share(counts, trust), share(counts.T, distrust)], 1)
+    seeds = [(f"h{i}", float(trust[i]), float(distrust[i])) for i in range(4)]
+    found = url_filter.spread_trust(
+        spark.createDataFrame(links, "source string, target string, n long"),
+        spark.createDataFrame(seeds, "host string, trust double, distrust double"),
+    ).collect()
+    assert {row.host for row in found} == linked | {f"h{i}" for i in range(4)}
+    assert all(np.allclose((row.trust, row.distrust), expected[int(row.host[1:])]) for row in found)
