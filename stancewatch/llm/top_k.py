@@ -10,7 +10,8 @@ for each slice.  Three phases find the best without adding up all of them:
 3. The whole scores of these candidates are worked out exactly.
 
 Queries and candidates are packed into blocks of fixed size, and a task works
-on one pair of blocks at a time.
+on one pair of blocks at a time.  It keeps the best k of the queries at hand, so what
+it passes on grows with the queries, not with the candidates.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ K = 20
 SLICES = 2
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 4096
+# Query blocks whose best entries a task keeps at a time.
+HELD_BLOCKS = 64
 
 
 def quantize(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
@@ -83,7 +86,9 @@ def _meet(queries: DataFrame, candidates: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
     )
     c = candidates.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int"))
-    return c.join(q, ["length", "group"])
+    # Queries first: a task that joins by sorting then goes through all candidates of
+    # one query block before the next.
+    return q.join(c, ["length", "group"])
 
 
 def _scores(row: dict, slices: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -95,10 +100,24 @@ def _scores(row: dict, slices: int) -> tuple[np.ndarray, np.ndarray, list[np.nda
     return query_ids, ids, [a @ b.T for a, b in parts]
 
 
+def _best(entries: np.ndarray, k: int) -> np.ndarray:
+    """The k best distinct entries (query, vector, score) of every query."""
+    query, vector, score = entries
+    entries = entries[:, np.lexsort((vector, -score, query))]
+    entries = entries[:, np.any(np.diff(entries, axis=1, prepend=entries[:, :1] - 1) != 0, axis=0)]
+    first = np.searchsorted(entries[0], entries[0])
+    return entries[:, np.arange(entries.shape[1]) - first < k]
+
+
 def _entries(k: int, slices: int, with_cutoff: bool):
-    """Candidates (query_id, vec_id, score) that the slices of a block give."""
+    """The best candidates (query_id, vec_id, score) that the slices of a task's blocks
+    give."""
+
+    def entries(found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["query_id", "vec_id", "score"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
@@ -118,10 +137,12 @@ def _entries(k: int, slices: int, with_cutoff: bool):
                 if with_cutoff:
                     keep = total >= cutoff[a, 0]
                     a, b, total = a[keep], b[keep], total[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[a]), pa.array(ids[b]), pa.array(total.astype(np.int64))],
-                    names=["query_id", "vec_id", "score"],
-                )
+                found = np.stack([query_ids[a], ids[b], total.astype(np.int64)])
+                earlier = held.pop(row["q_block"], found[:, :0])
+                held[row["q_block"]] = _best(np.concatenate([earlier, found], axis=1), k)
+                if len(held) > HELD_BLOCKS:
+                    yield entries(held.pop(next(iter(held))))
+        yield from map(entries, held.values())
 
     return run
 
