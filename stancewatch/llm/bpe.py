@@ -36,6 +36,7 @@ from stancewatch.llm.common import (
     inflate,
     ranges,
     shuffle_partitions,
+    text_blocks,
 )
 
 # How a text is split before merges apply, as published with the rank files.
@@ -47,7 +48,6 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space with the word after it.  No match of SPLIT reaches from one such
 # word into the next, so words can be encoded apart from each other.
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-BLOCK_CHARS = 8_000_000
 # Distinct words that a task remembers; beyond it, a word may be encoded again.
 MEMO_WORDS = 1_000_000
 
@@ -70,25 +70,9 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """Keys and texts, block by block.  A longer document is a block of its own."""
-    keys, texts, size = [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            text = text or ""
-            if texts and size + len(text) > BLOCK_CHARS:
-                yield keys, texts
-                keys, texts, size = [], [], 0
-            keys.append(key)
-            texts.append(text)
-            size += len(text)
-    if texts:
-        yield keys, texts
-
-
 def _pack(buckets: int, schema: pa.Schema):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in _blocks(batches):
+        for keys, texts in text_blocks(batches):
             slots: dict[str, int] = defaultdict(count().__next__)
             found = [np.fromiter(map(slots.__getitem__, WORDS.findall(text)), np.uint32) for text in texts]
             sequence = np.concatenate(found)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Text bytes handed to a Python worker at once, so that long documents do not
 # add up to more than a worker can hold.
 BATCH_BYTES = "32m"
+# Texts that a task works on together.
+BLOCK_CHARS = 8_000_000
 
 
 def bounded_batches(df: DataFrame) -> DataFrame:
@@ -25,6 +28,22 @@ def bounded_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """Keys and texts, block by block.  A longer document is a block of its own."""
+    keys, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            text = text or ""
+            if texts and size + len(text) > BLOCK_CHARS:
+                yield keys, texts
+                keys, texts, size = [], [], 0
+            keys.append(key)
+            texts.append(text)
+            size += len(text)
+    if texts:
+        yield keys, texts
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
@@ -38,6 +57,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps: it does so only once
+    the driver has collected their references."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class Scratch:
     """Tables that one run makes in the shared checkpoint folder and removes again."""
 
@@ -56,13 +82,11 @@ class Scratch:
         return self.spark.read.parquet(path)
 
     def remove(self) -> None:
-        """Remove the tables, and have Spark let go of what they were made from: it
-        deletes shuffle files only once the driver has collected their references."""
+        """Remove the tables and what they were made from."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        gc.collect()
-        jvm.System.gc()
+        release_shuffles(self.spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

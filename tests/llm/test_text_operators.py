@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -169,3 +170,57 @@ def test_bitmaps_never_hide_a_link():
         )
         similar = 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
         assert len(ngram_join._partners(tile, 80)[0]) >= similar
+
+
+def test_quality_equals_plain_kneser_ney(spark):
+    """On made-up texts, against the textbook formulas."""
+    rng = np.random.default_rng(5)
+    kinds = [f"w{i}" for i in range(60)]
+    texts = [" ".join(kinds[min(int(k), 59)] for k in rng.exponential(9, 40)) + "." for _ in range(60)]
+
+    def split(text):
+        words = quality.WORD.findall(text or "")
+        return ["", *("again" if a == b == c else c for a, b, c in zip(["", "", *words], ["", *words], words)), ""]
+
+    pairs = Counter(pair for text in texts for pair in itertools.pairwise(word for word in split(text) if word != "again"))
+
+    def discounts(counts):
+        n = [sum(c == k for c in counts) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0), k) for k in (1, 2, 3))]
+
+    left = Counter(word for _, word in pairs)
+    by = discounts(pairs.values())
+    own = discounts(left.values()) if all(k in left.values() for k in range(1, 5)) else [0, *quality.DEFAULT_DISCOUNTS]
+    share = sum(own[min(n, 3)] for n in left.values()) / len(pairs)
+
+    def probability(context, word):
+        p = share / (len(left) + 1) + max(left[word] - own[min(left[word], 3)], 0) / len(pairs)
+        after = [n for (first, _), n in pairs.items() if first == context]
+        if not after:
+            return p
+        n, held = pairs[context, word], sum(by[min(n, 3)] for n in after)
+        return (n - by[min(n, 3)] + held * p) / sum(after)
+
+    asked = [*texts[:3], "w1 w0 never w3", "w59 w58 w57", "w1 w1 w1 w1 w2", "", None]
+    docs = spark.createDataFrame(list(enumerate(asked)), "id int, text string")
+    model = quality.train(spark.createDataFrame([(text,) for text in texts], "text string"))
+    found = {row.id: row for row in quality.surprise(docs, model, "id").collect()}
+    assert len(found) == len(asked)
+    for i, text in enumerate(asked):
+        words = split(text)
+        bits = -sum(np.log2(probability(*pair)) for pair in itertools.pairwise(words))
+        assert found[i].words == len(words) - 2
+        assert found[i].bits == pytest.approx(bits, rel=2e-3)
+
+
+def test_shuffled_words_are_rejected(spark):
+    """Sentences made up for the test, in order and in random order."""
+    rng = np.random.default_rng(6)
+    parts = [["the", "a"], ["old", "small", "green"], ["river", "house", "garden"], ["lies", "stands"], ["near", "behind"], ["our", "their"], ["village", "school"]]
+    texts = [" ".join(rng.choice(part) for _ in range(12) for part in parts) for _ in range(300)]
+    mixed = [" ".join(rng.permutation(text.split())) for text in texts[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts + mixed)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    labels = docs.where("doc_id < 300").select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    kept = {row.doc_id for row in quality.classify(docs, labels).where("keep").collect()}
+    assert kept == set(range(300))
