@@ -33,14 +33,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document taken, in training order.  The stage before adds
-    the position in training as the last column."""
+    """Token ids of every document taken, in training order, with a digest of the bytes
+    that they decode to.  The stage before adds the position in training as the last
+    column."""
+    ranks = queries.ranks()
     placed = docs.select(F.struct("doc_id", F.col(docs.columns[-1]).alias("position")).alias("place"), "text")
-    return (
-        bpe.encode(placed, queries.ranks(), key="place")
+    encoded = (
+        bpe.encode(placed, ranks, key="place")
         .select("place.doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "place.position")
         .orderBy("position", "doc_id")
     )
+    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """All stages of the pipeline on made-up documents."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ def test_stages_take_effect(spark, tmp_path):
     assert ids <= set(range(120)) and len(ids) > 60
     assert [row.position for row in taken] == sorted(row.position for row in taken)
     texts = {row.doc_id: row.text for row in docs.collect()}
+    assert all(row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest() for row in taken)
     decoded = bpe.decode(found, queries.ranks()).select("doc_id", F.col("decoded").cast("string").alias("text")).collect()
     assert all(row.text == texts[row.doc_id] for row in decoded)
     before = spark.read.parquet(f"{folder}/documents.parquet")
