@@ -177,8 +177,9 @@ def weigh(counts: DataFrame) -> tuple[DataFrame, float] | None:
         F.col("total").alias("n"),
         (F.log2(p) + F.log2(kept / F.col("total")) - float(np.log2(unknown))).cast("float").alias("term"),
     )
-    contexts = broadcast_if_small(words.select("context", kept.cast("float").alias("kept")))
-    follows = broadcast_if_small(words.select(F.col("context").alias("word"), p.cast("float").alias("p")))
+    # The vocabulary grows with the corpus, so it is left to Spark whether to broadcast it.
+    contexts = words.select("context", kept.cast("float").alias("kept"))
+    follows = words.select(F.col("context").alias("word"), p.cast("float").alias("p"))
     joined = counts.join(contexts, "context").join(follows, "word")
     seen = F.log2(1 + (F.col("n") - held) / (F.col("kept") * F.col("p"))).cast("float")
     terms = joined.select("context", "word", "n", seen.alias("term")).unionAll(single)
@@ -285,6 +286,8 @@ def train(texts: DataFrame) -> Model | None:
         _pack_terms(_buckets(spark), _frequent_count(counts)), "bucket int, block long, keys binary, data binary"
     )
     packed = materialize(packed)
+    # Spark keeps the shuffle files of tables that are still named here.
+    del counts, weighed, terms
     scratch.remove()
     often = _unpack_terms(packed.where("bucket < 0").collect())
     return Model(packed.where("bucket >= 0"), often, unknown)
