@@ -17,7 +17,7 @@ from stancewatch.session import checkpoint_dir, work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 # Text bytes handed to a Python worker at once, so that long documents do not
 # add up to more than a worker can hold.
-BATCH_BYTES = "32m"
+BATCH_BYTES = "8m"
 # Texts that a task works on together.
 BLOCK_CHARS = 8_000_000
 
@@ -28,13 +28,13 @@ def bounded_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """Keys and texts, block by block.  A longer document is a block of its own."""
+def text_blocks(batches: Iterable[pa.RecordBatch], chars: int = BLOCK_CHARS) -> Iterator[tuple[list, list[str]]]:
+    """Keys and texts, in blocks of ``chars``.  A longer document is a block of its own."""
     keys, texts, size = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             text = text or ""
-            if texts and size + len(text) > BLOCK_CHARS:
+            if texts and size + len(text) > chars:
                 yield keys, texts
                 keys, texts, size = [], [], 0
             keys.append(key)

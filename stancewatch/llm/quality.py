@@ -68,7 +68,10 @@ FREQUENT_KEPT = 1_000_000
 KEY_BITS = 40
 MOST_BUCKETS = 64
 # Terms that a task packs together.
-TERMS_PACKED = 2_000_000
+TERMS_PACKED = 1_000_000
+# Characters of the texts whose words a task looks up together.  Each word takes about a
+# hundred bytes meanwhile.
+LOOKED_UP_CHARS = 2_000_000
 # Takes the place of the second word in the key of a single word.
 ALONE = 1
 # A word that equals both words before it counts as this one, which the model never
@@ -299,7 +302,7 @@ def _pack_texts(buckets: int, often, schema: pa.Schema):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, terms = often.value
-        for number, (places, texts) in enumerate(text_blocks(batches)):
+        for number, (places, texts) in enumerate(text_blocks(batches, LOOKED_UP_CHARS)):
             block = TaskContext.get().partitionId() << 32 | number
             words, lengths = _sequence(texts)
             keys = np.concatenate([_keys(_pairs(words[:-1], words[1:])), _keys(_pairs(words[1:], ALONE))])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stancewatch.llm import bpe, chat, licenses, mixing, ngram_join, quality, queries, token_counts
+from stancewatch.llm.common import text_blocks
 
 ODD = [None, "", " ", "  a   b \n\n c  ", "x\x1cy !\x1c! \x85 z　　k", "it's  we'll\t\tok   ", "日本語 ½ 👩‍👩‍👧", "<|endoftext|> x", "word " * 3000, "word " * 3000]
 
@@ -224,3 +225,9 @@ def test_shuffled_words_are_rejected(spark):
     labels = docs.where("doc_id < 300").select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     kept = {row.doc_id for row in quality.classify(docs, labels).where("keep").collect()}
     assert kept == set(range(300))
+
+
+def test_text_blocks_are_bounded():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(6)), "text": ["abcd", None, "ab", "abcdefghijkl", "a", "b"]})
+    blocks = [keys for keys, _ in text_blocks([batch], 6)]
+    assert blocks == [[0, 1, 2], [3], [4, 5]]
