@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -39,6 +39,7 @@ from stancewatch.llm.common import (
     materialize,
     release_shuffles,
     shuffle_partitions,
+    stored,
     text_blocks,
 )
 from stancewatch.session import broadcast_if_small
@@ -146,10 +147,10 @@ def _discount(n: Column, by: tuple[float, ...]) -> Column:
     return F.when(n == 1, by[0]).when(n == 2, by[1]).when(n > 2, by[2]).otherwise(0.0)
 
 
-def weigh(counts: DataFrame) -> tuple[DataFrame, float] | None:
+def weigh(counts: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, float] | None:
     """(context, word, n, term) for each pair and, with ``ALONE`` as word, each single
     word, and the log probability of any other word.  ``counts`` has (context, word, n),
-    one row for each pair of trusted text.
+    one row for each pair of trusted text.  ``keep`` stores the vocabulary.
 
     With p1 for the probability of a word after any other, and b for the share that
     its context leaves to pairs not seen, a pair has the log probability
@@ -163,7 +164,7 @@ def weigh(counts: DataFrame) -> tuple[DataFrame, float] | None:
     held = _discount(F.col("n"), by)
     after = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum(held).alias("held_back"))
     before = counts.groupBy("word").agg(F.count("*").alias("n"))
-    words = materialize(after.join(before.withColumnRenamed("word", "context"), "context"))
+    words = keep(after.join(before.withColumnRenamed("word", "context"), "context"))
     own = _discounts(words)
     held_own = _discount(F.col("n"), own)
     pairs, kinds, rest = words.agg(F.sum("n"), F.count("*"), F.sum(held_own)).first()
@@ -280,7 +281,7 @@ def train(texts: DataFrame) -> Model | None:
         .agg(F.sum("n").alias("n"))
     )
     release_shuffles(spark)
-    weighed = weigh(counts)
+    weighed = weigh(counts, scratch.keep)
     if weighed is None:
         scratch.remove()
         return None
@@ -288,7 +289,8 @@ def train(texts: DataFrame) -> Model | None:
     packed = terms.mapInArrow(
         _pack_terms(_buckets(spark), _frequent_count(counts)), "bucket int, block long, keys binary, data binary"
     )
-    packed = materialize(packed)
+    # A table, as Spark may hold on to a checkpoint's shuffle files until the next one.
+    packed = stored(packed, "word-pair-terms")
     # Spark keeps the shuffle files of tables that are still named here.
     del counts, weighed, terms
     scratch.remove()
@@ -416,7 +418,7 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) ->
         unjudged = F.lit(None).cast("double")
         return docs.select("doc_id", "lang", unjudged.alias("perplexity"), unjudged.alias("threshold"), F.lit(True).alias("keep"))
     placed = flagged.select(F.struct("doc_id", "lang", "trusted", "calibrates").alias("place"), "text")
-    scored = materialize(surprise(placed, model, "place").select("place.*", "words", "bits"))
+    scored = stored(surprise(placed, model, "place").select("place.*", "words", "bits"), "surprise")
     release_shuffles(docs.sparkSession)
     held_out = F.col("calibrates") & (F.col("words") > 0)
     mean = F.try_divide(F.sum(F.when(held_out, F.col("bits"))), F.sum(F.when(held_out, F.col("words"))))

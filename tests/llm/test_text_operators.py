@@ -227,6 +227,14 @@ def test_shuffled_words_are_rejected(spark):
     assert kept == set(range(300))
 
 
+def test_quality_leaves_no_shuffle_behind_its_tables(spark):
+    docs = spark.createDataFrame([(i, "en", f"made up text {i % 7} about things {i}") for i in range(40)], "doc_id long, lang string, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    # Tables in files need nothing of the steps that made them.
+    assert quality.train(docs).terms.inputFiles()
+    assert quality.classify(docs, labels).inputFiles()
+
+
 def test_text_blocks_are_bounded():
     batch = pa.RecordBatch.from_pydict({"id": list(range(6)), "text": ["abcd", None, "ab", "abcdefghijkl", "a", "b"]})
     blocks = [keys for keys, _ in text_blocks([batch], 6)]
