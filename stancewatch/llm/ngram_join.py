@@ -25,10 +25,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancewatch.llm.common import Scratch, bounded_batches, connected_components, stored
+from stancewatch.llm.common import Scratch, bounded_batches, connected_components, release_shuffles, stored
 from stancewatch.session import broadcast_if_small
 
 WORDS = 5
@@ -108,6 +108,13 @@ def frequent_shingles(docs: DataFrame, words: int = WORDS) -> pd.DataFrame:
     return top.toPandas().iloc[::-1]
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(
+        pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]))
+    )
+
+
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, digest, leading n-grams and bitmaps of every document's set."""
     often = frequent_shingles(docs, words).gram.to_numpy(np.int64)
@@ -124,36 +131,56 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             if len(known):
                 at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
                 frequent = known[at] == flat
-            leading = []
+            rare, common = [], []
             for own, start, end in zip(sets, ends, ends[1:]):
                 late = frequent[start:end]
                 take = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
-                first = own[~late][:take]
-                if len(first) < take:
-                    rest = own[late]
-                    first = np.concatenate([first, rest[np.argsort(ranks[at[start:end][late]])][: take - len(first)]])
-                leading.append(first)
+                rare.append(own[~late][:take])
+                rest = own[late] if len(rare[-1]) < take else own[:0]
+                if len(rest):
+                    rest = rest[np.argsort(ranks[at[start:end][late]])][: take - len(rare[-1])]
+                common.append(rest)
             digests = [xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets]
-            offsets = np.cumsum([0, *map(len, leading)])
-            lists = pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *leading]))
-            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(own) for own in sets], pa.int64()),
                     pa.array(digests, pa.binary()),
-                    lists,
+                    _lists(rare),
+                    _lists(common),
                     pa.array([bitmap(own) for own in sets], pa.list_(pa.int64())),
                     pa.array(map(long_bitmap, sets), pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "digest", "leading", "bits", "long_bits"],
+                names=["doc_id", "n_shingles", "digest", "rare", "common", "bits", "long_bits"],
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, leading array<long>, bits array<long>, long_bits binary"
+    schema = (
+        "doc_id long, n_shingles long, digest binary, rare array<long>, common array<long>, "
+        "bits array<long>, long_bits binary"
+    )
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _meetings(signed: DataFrame) -> DataFrame:
+    """The leading n-grams that several documents share: gram, doc and size of each
+    entry, with the number of the n-gram's entries and its lowest and highest doc.
+
+    Nearly all leading n-grams occur once.  The rare ones are shuffled a single time:
+    no batch of texts holds one often, so all its entries can meet in one task.  Those
+    of a frequent n-gram are counted where they are and joined with their number.
+    """
+
+    def entries(name: str) -> DataFrame:
+        return signed.select(F.explode(name).alias("gram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
+
+    counts = {"n": F.count("*"), "low": F.min("doc"), "high": F.max("doc")}
+    same = Window.partitionBy("gram")
+    rare = entries("rare").withColumns({name: count.over(same) for name, count in counts.items()}).where("low < high")
+    common = entries("common")
+    met = common.groupBy("gram").agg(*(count.alias(name) for name, count in counts.items())).where("low < high")
+    return rare.unionByName(common.join(met, "gram"))
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int, scratch: Scratch) -> DataFrame:
     """The whole sets (doc, grams) of the documents in ``wanted`` (doc)."""
 
@@ -194,7 +221,7 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
 def _linked(
     docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, percent: int, scratch: Scratch
 ) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
+    """The pairs (a, b) that are similar enough, as a table of ``scratch``."""
 
     def side(name: str) -> DataFrame:
         return known.select(
@@ -214,19 +241,22 @@ def _linked(
         .select("a", "b", total.alias("total"))
     )
     wanted = promising.select(F.col("a").alias("doc")).unionAll(promising.select("b"))
-    sets = _sets(docs, wanted, words, scratch)
+    compared = Scratch(docs.sparkSession, "ngram-sets")
+    sets = _sets(docs, wanted, words, compared)
 
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
-    return (
+    links = scratch.keep(
         promising.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a")
         .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b")
         .select("a", "b", "total", common("grams_a", "grams_b").alias("common"))
         .where((100 + percent) * F.col("common") >= percent * F.col("total"))
         .select("a", "b")
     )
+    compared.remove()
+    return links
 
 
 def _partners(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -282,26 +312,20 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     """
     docs = bounded_batches(docs)
     scratch = Scratch(docs.sparkSession, "ngram-join")
-    signed = scratch.keep(_signatures(docs, words, percent))
+    signatures = Scratch(docs.sparkSession, "ngram-signatures")
+    signed = signatures.keep(_signatures(docs, words, percent))
     thin = signed.select("doc_id", "n_shingles", "digest")
     known = thin.where("doc_id is not null and digest is not null")
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
     standing = scratch.keep(thin.join(classes, "digest", "left"))
     copies = standing.where("doc_id <> first").select("doc_id").distinct()
 
-    entries = (
-        signed.where("doc_id is not null")
-        .join(broadcast_if_small(copies), "doc_id", "left_anti")
-        .select(F.explode("leading").alias("gram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
-    )
-    met = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    met = scratch.keep(met.where("low < high"))
+    standing_sets = signed.where("doc_id is not null").join(broadcast_if_small(copies), "doc_id", "left_anti")
+    met = scratch.keep(_meetings(standing_sets))
+    release_shuffles(docs.sparkSession)
     band = F.floor(F.log(F.col("size")) / F.log(F.lit(BAND * 100 / percent)))
     bands = F.when(F.col("n") > TILE_DOCS, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
-    tiles = scratch.keep(
-        entries.join(met.where("n > 2").select("gram", "n"), "gram")
-        .select("gram", "doc", "size", F.explode(bands).alias("band"))
-    )
+    tiles = scratch.keep(met.where("n > 2").select("gram", "doc", "size", F.explode(bands).alias("band")))
     heads = tiles.groupBy("gram", "band").agg(F.min_by(F.struct("doc", "size"), "doc").alias("head"))
     heads = scratch.keep(heads)
     pairs = scratch.keep(
@@ -316,7 +340,8 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     known = scratch.keep(
         signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits", "long_bits").join(met_docs, "doc", "left_semi")
     )
-    links = scratch.keep(_linked(docs, pairs, known, words, percent, scratch))
+    signatures.remove()
+    links = _linked(docs, pairs, known, words, percent, scratch)
     nothing = links.select(F.col("a").alias("doc"), F.col("a").alias("component")).limit(0)
     labels = _more_links(nothing, links, scratch)
 
@@ -353,7 +378,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     tile = ["gram", "band", "at"]
     schema = "gram long, band long, at long, a long, b long"
     tried = scratch.keep(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
-    more = scratch.keep(_linked(docs, tried.select("a", "b").distinct(), known, words, percent, scratch))
+    more = _linked(docs, tried.select("a", "b").distinct(), known, words, percent, scratch)
     labels = _more_links(labels, more, scratch)
 
     # Where a promising pair was none, all others of its tile count.
@@ -368,7 +393,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     )
     untried = scratch.keep(others.select("a", "b").distinct())
     if not untried.isEmpty():
-        labels = _more_links(labels, scratch.keep(_linked(docs, untried, known, words, percent, scratch)), scratch)
+        labels = _more_links(labels, _linked(docs, untried, known, words, percent, scratch), scratch)
     grouped = standing.join(labels, F.col("first") == F.col("doc"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )

@@ -67,6 +67,33 @@ def test_jaccard_join_equals_brute_force(spark, docs):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in found if r.doc_id is not None)
 
 
+def test_shared_shingles_keep_all_their_documents(spark):
+    signed = spark.createDataFrame(
+        [(1, 9, [5, 6], [8]), (2, 9, [5], [8]), (2, 9, [7, 7], []), (3, 9, [], [8])],
+        "doc_id long, n_shingles long, rare array<long>, common array<long>",
+    )
+    met = ngram_join._meetings(signed)
+    found = {(r.gram, r.doc, r.n, r.low, r.high) for r in met.collect()}
+    assert found == {(5, 1, 2, 1, 2), (5, 2, 2, 1, 2), *((8, doc, 3, 1, 3) for doc in (1, 2, 3))}
+
+
+def test_jaccard_join_removes_signatures_before_it_compares_sets(spark, docs, monkeypatch):
+    left = []
+    compare = ngram_join._linked
+
+    def linked(*args):
+        folders = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+        left.extend(name for name in folders if name.startswith("ngram-signatures"))
+        return compare(*args)
+
+    removed = []
+    remove = ngram_join.Scratch.remove
+    monkeypatch.setattr(ngram_join.Scratch, "remove", lambda self: (removed.append(self.folder), remove(self)))
+    monkeypatch.setattr(ngram_join, "_linked", linked)
+    assert ngram_join.jaccard_join(docs.select("doc_id", "text")).count() == docs.count()
+    assert any("ngram-signatures" in folder for folder in removed) and not left
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).collect()
     assert len(rows) == docs.count()
