@@ -7,6 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from stancewatch import jobs
 from stancewatch.operators import scoring
 from stancewatch.sources import tables as src
@@ -137,3 +139,14 @@ def test_rule_cases(spark):
     assert got[5] == (0.0, 0.0)
     assert got[6] == (0.0, 0.0)
     assert got[7] == (0.0, 0.5)
+
+
+def test_token_rows_tokenize_once_and_list_previous_tokens(spark):
+    docs = spark.range(1).select("id", F.concat(F.col("id").cast("string"), F.lit(" one, two three")).alias("text"))
+    rows = scoring._token_rows(docs, "id", "text")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and "transform(" not in plan
+    found = rows.where("tok is not null").orderBy("pos").select("pos", "tok", "p1", "p2", "p3").collect()
+    assert [tuple(row) for row in found] == [
+        (1, "0", None, None, None), (2, "one", "0", None, None), (3, "two", "one", "0", None), (4, "three", "two", "one", "0")
+    ]
