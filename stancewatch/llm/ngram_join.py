@@ -10,7 +10,7 @@ Every link is found, whatever the corpus looks like:
 * In a tile every document is compared with the first one.  A hashed bitmap
   that grows with the set bounds the overlap from above; what it lets pass is
   intersected exactly.
-* In tiles that this leaves unconnected, short bitmaps of all documents are
+* In tiles that this leaves unconnected, shorter bitmaps of all documents are
   compared, block by block.  First only as many of the promising pairs are
   intersected as would connect them; where one of these fails, all the others.
   Documents that are connected already are not compared again, so a large group
@@ -33,8 +33,6 @@ from stancewatch.session import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
-# 64-bit words of the short bitmap, which tiles compare.
-BITMAP_WORDS = 32
 # The long bitmap has at least so many bits for each n-gram of its set.
 BITS_PER_SHINGLE = 4
 # An n-gram counts as frequent if one batch holds it this often.  Which ones
@@ -42,6 +40,10 @@ BITS_PER_SHINGLE = 4
 FREQUENT_IN_BATCH = 4
 FREQUENT_KEPT = 1_000_000
 TILE_DOCS = 400
+# A block of a tile holds about so many documents and n-grams at most.  Each block
+# meets all others, so small ones would copy a large tile's bitmaps more often.
+BLOCK_DOCS = 2000
+BLOCK_SHINGLES = 4_000_000
 # Bands are wider than similar sizes can be apart by this factor, so rounding
 # never puts two similar sizes more than one band apart.
 BAND = 1.007
@@ -66,23 +68,34 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     return grams[np.diff(grams, prepend=grams[0] - 1) != 0]
 
 
-def bitmap(grams: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
+def bitmap(grams: np.ndarray, words: int = 32) -> bytes:
     """Bits at hashed positions of a set.  ``words`` is a power of two."""
     bits = np.zeros(words * 64, np.uint8)
     bits[grams & (words * 64 - 1)] = 1
-    return np.packbits(bits, bitorder="little").view(np.int64)
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def long_bitmap(grams: np.ndarray) -> bytes:
     """A bitmap that grows with the set, so that large sets do not fill it."""
-    return bitmap(grams, 1 << (BITS_PER_SHINGLE * len(grams) // 64).bit_length()).tobytes()
+    return bitmap(grams, 1 << (BITS_PER_SHINGLE * len(grams) // 64).bit_length())
+
+
+def short_bitmap(grams: np.ndarray) -> bytes:
+    """The bitmap that tiles compare.  Every tile holds copies of it, so that of a large
+    set has a quarter of the long one's bits: enough to tell unlike sets apart."""
+    words = 1 << (BITS_PER_SHINGLE * len(grams) // 64).bit_length()
+    return bitmap(grams, max(min(words, 8), words // 4))
+
+
+def fold(bits: bytes, words: int) -> np.ndarray:
+    """The bitmap that the same set would have with only so many 64-bit words."""
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words), axis=0)
 
 
 def differing_bits(a: bytes, b: bytes) -> int:
     """How many bits differ.  The longer bitmap is folded to the shorter's length."""
-    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
-    folded = np.bitwise_or.reduce(long.reshape(-1, len(short)), axis=0)
-    return int(np.bitwise_count(short ^ folded).sum())
+    words = min(len(a), len(b)) // 8
+    return int(np.bitwise_count(fold(a, words) ^ fold(b, words)).sum())
 
 
 def _texts(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
@@ -148,7 +161,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array(digests, pa.binary()),
                     _lists(rare),
                     _lists(common),
-                    pa.array([bitmap(own) for own in sets], pa.list_(pa.int64())),
+                    pa.array(map(short_bitmap, sets), pa.binary()),
                     pa.array(map(long_bitmap, sets), pa.binary()),
                 ],
                 names=["doc_id", "n_shingles", "digest", "rare", "common", "bits", "long_bits"],
@@ -156,7 +169,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     schema = (
         "doc_id long, n_shingles long, digest binary, rare array<long>, common array<long>, "
-        "bits array<long>, long_bits binary"
+        "bits binary, long_bits binary"
     )
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -218,10 +231,11 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _linked(
-    docs: DataFrame, pairs: DataFrame, known: DataFrame, words: int, percent: int, scratch: Scratch
-) -> DataFrame:
-    """The pairs (a, b) that are similar enough, as a table of ``scratch``."""
+def _promising(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose long bitmaps allow them to be similar enough, with the sum
+    of their sizes."""
+    paired = pairs.select(F.col("a").alias("doc")).unionAll(pairs.select("b")).distinct()
+    known = known.join(broadcast_if_small(paired), "doc", "left_semi")
 
     def side(name: str) -> DataFrame:
         return known.select(
@@ -234,12 +248,17 @@ def _linked(
 
     total = F.col("size_a") + F.col("size_b")
     # Each differing bit stems from an n-gram that only one of the sets has.
-    promising = scratch.keep(
+    return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where((100 + percent) * (total - differing("bits_a", "bits_b")) >= 2 * percent * total)
         .select("a", "b", total.alias("total"))
     )
+
+
+def _linked(docs: DataFrame, promising: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) that are similar enough, as a table of ``scratch``.  ``promising``
+    has the sum of their sizes, too."""
     wanted = promising.select(F.col("a").alias("doc")).unionAll(promising.select("b"))
     compared = Scratch(docs.sparkSession, "ngram-sets")
     sets = _sets(docs, wanted, words, compared)
@@ -262,24 +281,33 @@ def _linked(
 def _partners(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows of a tile that bitmaps and sizes allow to be similar and
     that are neither connected nor left to another part of the tile."""
-    labels, block, sizes = (tile.column(c).to_numpy() for c in ("label", "block", "size"))
-    # Bits are counted in unsigned numbers: NumPy counts those of absolute values.
-    bits = tile.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+    tile = tile.append_column("row", pa.array(np.arange(len(tile)))).sort_by("size")
+    row, labels, block, sizes = (tile.column(c).to_numpy() for c in ("row", "label", "block", "size"))
+    maps = tile.column("bits").to_pylist()
+    lengths = np.array([len(bits) // 8 for bits in maps])
     apart = len(tile) > 1 and block.min() != block.max()
-    rows, found = max(1, 2_000_000 // bits.size), []
-    for start in range(0, len(tile), rows):
-        own = slice(start, start + rows)
-        total = sizes[own, None] + sizes
-        differing = np.bitwise_count(bits[own, None] ^ bits).sum(axis=2, dtype=np.int64)
-        fits = (100 + percent) * (total - differing) >= 2 * percent * total
-        fits &= 100 * np.minimum(sizes[own, None], sizes) >= percent * np.maximum(sizes[own, None], sizes)
-        fits &= labels[own, None] != labels
-        if apart:
-            fits &= block[own, None] != block
-        a, b = np.nonzero(fits)
-        found.append((a + start, b))
+    # Rows are in the order of size, so similar ones follow within reach.
+    reach = np.searchsorted(sizes, 100 * sizes // percent, "right")
+    found = []
+    for words in np.unique(lengths):
+        first, last = np.searchsorted(lengths, [words, words + 1])
+        bits = np.stack([fold(own, words) for own in maps[first : reach[last - 1]]])
+        step = max(1, 2_000_000 // bits.size)
+        for start in range(first, last, step):
+            end = min(start + step, last)
+            own, others = slice(start, end), slice(start, reach[end - 1])
+            total = sizes[own, None] + sizes[others]
+            unlike = bits[start - first : end - first, None] ^ bits[start - first : reach[end - 1] - first]
+            differing = np.bitwise_count(unlike).sum(axis=2, dtype=np.int64)
+            fits = (100 + percent) * (total - differing) >= 2 * percent * total
+            fits &= 100 * sizes[own, None] >= percent * sizes[others]
+            fits &= labels[own, None] != labels[others]
+            if apart:
+                fits &= block[own, None] != block[others]
+            a, b = np.nonzero(np.triu(fits, 1))
+            found.append((a + start, b + start))
     a, b = (np.concatenate(side) for side in zip(*found))
-    return a[a < b], b[a < b]
+    return row[a], row[b]
 
 
 def _pairs(percent: int, forest: bool):
@@ -338,10 +366,16 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     )
     met_docs = scratch.keep(tiles.select("doc").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct())
     known = scratch.keep(
-        signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits", "long_bits").join(met_docs, "doc", "left_semi")
+        signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bits", "long_bits").join(
+            broadcast_if_small(met_docs), "doc", "left_semi"
+        )
     )
     signatures.remove()
-    links = _linked(docs, pairs, known, words, percent, scratch)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(docs, scratch.keep(_promising(pairs, known, percent)), words, percent, scratch)
+
+    links = linked(pairs)
     nothing = links.select(F.col("a").alias("doc"), F.col("a").alias("component")).limit(0)
     labels = _more_links(nothing, links, scratch)
 
@@ -349,7 +383,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         tiles.join(heads, ["gram", "band"])
         .where(F.col("head.doc") < F.col("doc"))
         .join(labels, "doc", "left")
-        .select("gram", "band", "doc", F.coalesce("component", "doc").alias("label"))
+        .select("gram", "band", "doc", "size", F.coalesce("component", "doc").alias("label"))
     )
     open_tiles = scratch.keep(
         rest.groupBy("gram", "band")
@@ -357,12 +391,17 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
             F.min("label").alias("low"),
             F.max("label").alias("high"),
             F.count("*").alias("n"),
+            F.sum("size").alias("shingles"),
             F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("members"),
         )
         .where("low < high")
         .groupBy("n", "members")
-        .agg(F.min(F.struct("gram", "band")).alias("tile"))
-        .select("tile.*", F.ceil(F.col("n") / TILE_DOCS).alias("blocks"))
+        .agg(F.min(F.struct("gram", "band", "shingles")).alias("tile"))
+        .select(
+            "tile.gram",
+            "tile.band",
+            F.ceil(F.greatest(F.col("n") / BLOCK_DOCS, F.col("tile.shingles") / BLOCK_SHINGLES)).alias("blocks"),
+        )
     )
     own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     meets = F.transform(
@@ -378,7 +417,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     tile = ["gram", "band", "at"]
     schema = "gram long, band long, at long, a long, b long"
     tried = scratch.keep(members.groupBy(tile).applyInArrow(_pairs(percent, forest=True), schema))
-    more = _linked(docs, tried.select("a", "b").distinct(), known, words, percent, scratch)
+    more = linked(scratch.keep(tried.select("a", "b").distinct()))
     labels = _more_links(labels, more, scratch)
 
     # Where a promising pair was none, all others of its tile count.
@@ -393,7 +432,7 @@ def jaccard_join(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     )
     untried = scratch.keep(others.select("a", "b").distinct())
     if not untried.isEmpty():
-        labels = _more_links(labels, _linked(docs, untried, known, words, percent, scratch), scratch)
+        labels = _more_links(labels, linked(untried), scratch)
     grouped = standing.join(labels, F.col("first") == F.col("doc"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )

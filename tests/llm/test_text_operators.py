@@ -200,6 +200,18 @@ def test_bitmaps_never_hide_a_link():
         assert len(ngram_join._partners(tile, 80)[0]) >= similar
 
 
+def test_tiles_tell_large_sets_apart():
+    """Bitmaps of a fixed length are full for large sets, so all pairs of a tile would be compared."""
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(-(2**63), 2**63 - 1, size)) for size in rng.integers(20_000, 24_000, 30)]
+    sets.append(np.unique(np.append(sets[3][200:], rng.integers(-(2**63), 2**63 - 1, 100))))
+    signs = [ngram_join.short_bitmap(own) for own in sets]
+    docs = np.arange(len(sets))
+    tile = pa.table({"label": docs, "block": docs * 0, "size": [len(own) for own in sets], "bits": signs})
+    a, b = ngram_join._partners(tile, 80)
+    assert [sorted(pair) for pair in zip(a.tolist(), b.tolist())] == [[3, 30]]
+
+
 def test_quality_equals_plain_kneser_ney(spark):
     """On made-up texts, against the textbook formulas."""
     rng = np.random.default_rng(5)
